@@ -61,7 +61,8 @@ def incremental_load(delta: DataFrame, target_path: str, key: str, ts: str = "_l
 
     The first run (no committed snapshot) or ``full_refresh`` writes every row.
     Later runs keep the rows above the stored high-water mark and merge them on
-    ``key``. ``columns`` fixes the stored column order.
+    ``key``. ``columns`` fixes the stored column order (columns neither side
+    has are skipped).
     """
     spark = delta.sparkSession
     target = None if full_refresh else read_table(spark, target_path)
@@ -70,6 +71,6 @@ def incremental_load(delta: DataFrame, target_path: str, key: str, ts: str = "_l
     else:
         result = merge_upsert(target, high_watermark_filter(delta, target, ts), key)
     if columns is not None:
-        result = result.select(*columns)
+        result = result.select(*[c for c in columns if c in result.columns])
     write_table(result, target_path)
     return read_table(spark, target_path)

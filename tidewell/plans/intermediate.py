@@ -28,7 +28,9 @@ from tidewell.operators.versions import latest_per_key, scd2_history, version_or
 
 LEVELS_OF_CARE = ("ROUTINE", "CONTINUOUS", "RESPITE", "GIP")
 
-EFFECTIVE_FROM = F.coalesce(F.col("created_date"), F.col("_loaded_at"))
+def _effective_from():
+    """Start of a version's validity: its creation stamp, else its landing time."""
+    return F.coalesce(F.col("created_date"), F.col("_loaded_at"))
 
 
 def _lookup_order(key: str):
@@ -44,7 +46,7 @@ def patient_history(stg_patients: DataFrame, as_of) -> DataFrame:
     Adds the full name, exact age and validated age, and repairs the ZIP code.
     Identity numbers, addresses, phones and contacts are dropped.
     """
-    h = scd2_history(stg_patients, "patient_id", EFFECTIVE_FROM)
+    h = scd2_history(stg_patients, "patient_id", _effective_from())
     age = age_exact("date_of_birth", as_of)
     return h.select(
         "patient_id", "version_number", "first_name", "last_name",
@@ -62,7 +64,7 @@ def facilities_latest(stg_facilities: DataFrame) -> DataFrame:
     return latest_per_key(stg_facilities, "facility_id").select(
         "facility_id", "facility_name", "facility_type", "npi", "ccn", "city", "state",
         "zip_code", "county", "region", "total_bed_capacity", "ipu_bed_capacity", "status",
-        EFFECTIVE_FROM.alias("effective_from"), "_loaded_at", "_row_hash")
+        _effective_from().alias("effective_from"), "_loaded_at", "_row_hash")
 
 
 def staff_latest(stg_staff: DataFrame) -> DataFrame:
@@ -71,7 +73,7 @@ def staff_latest(stg_staff: DataFrame) -> DataFrame:
         "staff_id", "first_name", "last_name",
         full_name("first_name", "last_name").alias("full_name"),
         "discipline", "role", "npi", "facility_id", "hire_date", "termination_date",
-        "status", EFFECTIVE_FROM.alias("effective_from"), "_loaded_at", "_row_hash")
+        "status", _effective_from().alias("effective_from"), "_loaded_at", "_row_hash")
 
 
 def admissions_latest(stg_admissions: DataFrame) -> DataFrame:
@@ -254,12 +256,14 @@ def billing_enriched(stg_claims: DataFrame, stg_episodes: DataFrame,
         carry={"episode_start_date": "episode_start_date",
                "episode_end_date": "episode_end_date"})
     billed, paid, adjust = F.col("billed_amount"), F.col("paid_amount"), F.col("adjustment_amount")
+    # hcpcs_code is carried only when the landed claims deliver it.
+    hcpcs = ["hcpcs_code"] if "hcpcs_code" in claims.columns else []
     days_to_payment = day_gap("submission_date", "payment_date")
     return joined.select(
         "claim_id", "patient_id", "episode_id", "facility_id", "claim_type", "claim_status",
         "service_from_date", "service_to_date",
         day_gap("service_from_date", "service_to_date").alias("service_days"),
-        "level_of_care", "revenue_code", "hcpcs_code",
+        "level_of_care", "revenue_code", *hcpcs,
         clamp_rounded(billed, 2).alias("billed_amount"),
         clamp_rounded("allowed_amount", 2).alias("allowed_amount"),
         clamp_rounded(paid, 2).alias("paid_amount"),
@@ -273,6 +277,14 @@ def billing_enriched(stg_claims: DataFrame, stg_episodes: DataFrame,
         "episode_start_date", "episode_end_date", "_loaded_at", "_row_hash")
 
 
+def census_latest(stg_census: DataFrame) -> DataFrame:
+    """Latest version of each census row, without bed, room and unit."""
+    return latest_per_key(stg_census, "census_id").select(
+        "census_id", "census_date", "patient_id", "episode_id", "facility_id",
+        "level_of_care", "service_type", "payer_type", "payer_name",
+        "attending_physician_npi", "primary_nurse_id", "status", "_loaded_at", "_row_hash")
+
+
 def census_facility_mix(stg_census: DataFrame) -> DataFrame:
     """Each census row's latest version with its facility-day totals and level mix.
 
@@ -281,10 +293,7 @@ def census_facility_mix(stg_census: DataFrame) -> DataFrame:
     and their share of the total. Other or NULL levels count only in the
     total; rows missing the date or the facility get NULL metrics.
     """
-    census = latest_per_key(stg_census, "census_id").select(
-        "census_id", "census_date", "patient_id", "episode_id", "facility_id",
-        "level_of_care", "service_type", "payer_type", "payer_name",
-        "attending_physician_npi", "primary_nurse_id", "status", "_loaded_at", "_row_hash")
+    census = census_latest(stg_census)
     aggs, shares = category_mix("level_of_care", LEVELS_OF_CARE, "facility_daily_census",
                                 "facility_{}_count", "facility_{}_pct")
     out = attach_group_metrics(census, ["census_date", "facility_id"], aggs, shares)

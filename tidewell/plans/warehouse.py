@@ -83,7 +83,7 @@ FACT_INPUTS: dict[str, Model] = {
                                                            s["raw_episodes"],
                                                            latest_episode=True)),
     "fact_census": Model("int_census_deduplicated", ("raw_census",),
-                         lambda s, w: im.census_facility_mix(s["raw_census"])),
+                         lambda s, w: im.census_latest(s["raw_census"])),
     "fact_budget": INTERMEDIATE["int_budget_deduplicated"],
 }
 
