@@ -39,24 +39,31 @@ def key_check_counts(df: DataFrame, model: str, not_null: Sequence[str] = (),
                      unique: Sequence[str] = ()) -> DataFrame:
     """Failure counts of not-null and unique rules on one table, zeros included.
 
-    All not-null rules share one scan and one global aggregate; each unique rule
-    is a grouped count with a partial aggregation before its shuffle.
+    All rules of a table share one scan and one shuffle: every row emits one
+    ``(column, value)`` pair per checked column and a grouped count with a
+    map-side partial step follows. Unique columns emit their value as text;
+    not-null-only columns emit just "set" or NULL, so they add at most two
+    groups each. A hot value is combined before the shuffle.
     """
     spark = df.sparkSession
-    parts = []
-    if not_null:
-        counts = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in not_null])
-        parts.append(counts.unpivot([], list(not_null), "column_name", "failures").select(
-            F.lit(model).alias("model"), "column_name", F.lit("not_null").alias("check_name"),
-            F.col("failures").cast("bigint").alias("failures")))
-    for c in unique:
-        parts.append(check_unique(df, c).agg(F.count(F.lit(1)).alias("failures")).select(
-            F.lit(model).alias("model"), F.lit(c).alias("column_name"),
-            F.lit("unique").alias("check_name"), F.col("failures").cast("bigint")))
-    if not parts:
+    cols = list(dict.fromkeys([*unique, *not_null]))
+    if not cols:
         return spark.createDataFrame([], "model string, column_name string, "
                                          "check_name string, failures bigint")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    pairs = [F.struct(F.lit(c).alias("column_name"),
+                      (F.col(c).cast("string") if c in unique
+                       else F.when(F.col(c).isNotNull(), F.lit(""))).alias("value"))
+             for c in cols]
+    counts = (df.select(F.explode(F.array(*pairs)).alias("p"))
+                .groupBy("p.column_name", "p.value").agg(F.count(F.lit(1)).alias("n")))
+    per_column = counts.groupBy("column_name").agg(
+        F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0))
+        .cast("bigint").alias("nulls"),
+        F.count_if(F.col("value").isNotNull() & (F.col("n") > 1)).cast("bigint").alias("dups"))
+    rules = ([(c, "not_null") for c in not_null] + [(c, "unique") for c in unique])
+    wanted = spark.createDataFrame(rules, "column_name string, check_name string")
+    joined = wanted.join(per_column, "column_name", "left")
+    return joined.select(
+        F.lit(model).alias("model"), "column_name", "check_name",
+        F.coalesce(F.when(F.col("check_name") == "unique", F.col("dups"))
+                   .otherwise(F.col("nulls")), F.lit(0)).cast("bigint").alias("failures"))
