@@ -22,6 +22,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidewell.llm.storage import shuffled
+
 GAP = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 WINDOW = 10
@@ -146,7 +148,7 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, remove: str = "document
     """
     hits = find_hits(docs, benchmark, **options)
     if remove == "documents":
-        return docs.join(hits.select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+        return docs.join(shuffled(hits.select("doc_id")), "doc_id", "left_anti").select(*docs.columns)
     if remove != "spans":
         raise ValueError(f"remove must be 'documents' or 'spans', not {remove!r}")
     cut = hits.select(F.col("doc_id").alias("_hit_doc"), F.col("spans").alias("_spans"))

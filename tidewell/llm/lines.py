@@ -12,6 +12,9 @@ by length and place, and probes the index with the few substrings that can
 match a line of its length or up to ``max_edits`` characters shorter. Lines that
 meet are verified by a bit-parallel edit distance confined to the diagonal band.
 
+Every line also has 64 parity marks, of which an edit changes two at most; lines
+whose marks differ in more places are not compared.
+
 Lines under one key are first compared with the key's earliest line only. What
 that leaves undecided is then compared with every earlier line of the key.
 
@@ -30,7 +33,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from tidewell.llm.kernels import chunks, mix, rolling, span_hash
-from tidewell.llm.storage import may_hold, membership_filter, stored
+from tidewell.llm.storage import may_hold, membership_filter, shuffled, stored
 
 MAX_EDITS, MIN_CHARS = 2, 30
 _U = np.uint64
@@ -112,12 +115,19 @@ def within_edits(a: str, b: str, limit: int) -> bool:
     return bool(reach[limit] >> len(a) & 1)
 
 
+def parity_marks(points: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """64 bits per line; each character flips one of them."""
+    flips = np.zeros(len(points) + 1, dtype=np.uint64)
+    np.bitwise_xor.accumulate(_U(1) << (mix(points.astype(np.uint64)) & _U(63)), out=flips[1:])
+    return flips[ends] ^ flips[starts]
+
+
 def _signed(x: np.ndarray) -> pa.Array:
     return pa.array(x.view(np.int64))
 
 
 def line_places(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``number`` and the identity ``line`` of every line with a word."""
+    """``doc_id``, ``number`` and the identity ``line`` and ``marks`` of every line with a word."""
     def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for top, _, data, offsets in chunks(batch.column("text")):
@@ -125,12 +135,13 @@ def line_places(docs: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id").take(pa.array(doc + top)),
                      pa.array(number.astype(np.int32)),
-                     _signed(span_hash(rolling(points), starts, ends))],
-                    names=["doc_id", "number", "line"])
+                     _signed(span_hash(rolling(points), starts, ends)),
+                     _signed(parity_marks(points, starts, ends))],
+                    names=["doc_id", "number", "line", "marks"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(
-        places, f"doc_id {kind}, number int, line long")
+        places, f"doc_id {kind}, number int, line long, marks long")
 
 
 def _keys(docs: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
@@ -186,7 +197,7 @@ def near_repeats(docs: DataFrame, firsts: DataFrame, max_edits: int = MAX_EDITS,
                  min_chars: int = MIN_CHARS) -> DataFrame | None:
     """``line`` of every distinct line with a similar, unequal line that starts earlier.
 
-    ``firsts`` has each line's first place as ``first``, a struct that sorts by place.
+    ``firsts`` has each line's ``marks`` and its first place as ``first``, a struct that sorts.
     """
     group = Window.partitionBy("key")
     shared = stored(_keys(docs, max_edits, min_chars)
@@ -201,21 +212,23 @@ def near_repeats(docs: DataFrame, firsts: DataFrame, max_edits: int = MAX_EDITS,
 
     # First each key's earliest indexed line against the rest, which settles most repeats.
     lead = stored(placed.where("indexed").groupBy("key").agg(
-        F.min(F.struct("first", "line")).alias("lead")), "leads")
+        F.min(F.struct("first", "line", "marks")).alias("lead")), "leads")
     met = placed.join(lead, "key").where("line != lead.line")
+    alike = met.where(F.expr(f"bit_count(marks ^ lead.marks) <= {2 * max_edits}"))
     ahead = F.col("lead.first") < F.col("first")
-    settled = _verified(met.select(
+    settled = _verified(alike.select(
         F.when(ahead, F.col("line")).otherwise(F.col("lead.line")).alias("later"),
         F.when(ahead, F.col("lead.line")).otherwise(F.col("line")).alias("earlier")),
         texts, max_edits)
     settled = stored(settled.withColumnRenamed("later", "line"), "settled-lines")
 
-    rest = stored(met.select("key", "line", "first", "indexed"), "other-segments")
+    rest = stored(met.select("key", "line", "first", "marks", "indexed"), "other-segments")
     undecided = stored(rest.join(settled, "line", "left_anti"), "undecided")
     earlier = rest.select("key", F.col("line").alias("earlier"), F.col("first").alias("before"),
-                          F.col("indexed").alias("earlier_indexed"))
+                          F.col("marks").alias("earlier_marks"), F.col("indexed").alias("earlier_indexed"))
     pairs = undecided.join(earlier, "key").where(
-        "before < first and line != earlier and (indexed or earlier_indexed)").select(
+        "before < first and line != earlier and (indexed or earlier_indexed) "
+        f"and bit_count(marks ^ earlier_marks) <= {2 * max_edits}").select(
         F.col("line").alias("later"), "earlier")
     more = _verified(pairs, texts, max_edits).withColumnRenamed("later", "line")
     return stored(settled.unionByName(more), "near-lines").distinct()
@@ -226,8 +239,9 @@ def repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS, min_chars: int =
     """Per document with repeats: the numbers of lines to remove, ``equal`` and ``near``."""
     places = stored(line_places(docs), "line-places")
     firsts = stored(places.groupBy("line").agg(F.min(F.struct("doc_id", "number")).alias("first"),
-                                               F.count(F.lit(1)).alias("n")), "first-lines")
-    near = near_repeats(docs, firsts.select("line", "first"), max_edits, min_chars)
+                                               F.max("marks").alias("marks"), F.count(F.lit(1)).alias("n")),
+                    "first-lines")
+    near = near_repeats(docs, firsts.select("line", "first", "marks"), max_edits, min_chars)
     firsts = firsts.withColumn("near", F.lit(False)) if near is None else firsts.join(
         near.withColumn("near", F.lit(True)), "line", "left")
     # Lines that occur once and resemble nothing need no look at their places.
@@ -250,7 +264,7 @@ def deduplicate_lines(docs: DataFrame, **options) -> DataFrame:
     removed = F.concat("lines_equal", "lines_near")
     kept = F.filter(F.split("text", "\n", -1), lambda x, i: ~F.array_contains(F.col("_cut"), i))
     none = F.array().cast("array<int>")
-    return (docs.join(repeats, docs["doc_id"] == repeats["_doc"], "left")
+    return (docs.join(shuffled(repeats), docs["doc_id"] == repeats["_doc"], "left")
             .withColumn("_cut", removed)
             .withColumn("text", F.when(F.col("_cut").isNull(), F.col("text"))
                         .otherwise(F.array_join(kept, "\n")))

@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from tidewell.llm.components import components
 from tidewell.llm.kernels import chunks, lower_ascii, mix, rolling, shingles, span_hash, words
-from tidewell.llm.storage import stored
+from tidewell.llm.storage import shuffled, stored
 
 SIZE, PERCENT = 5, 80
 PIVOTS = 2
@@ -187,7 +187,7 @@ def similar_sets(docs: DataFrame, sets: DataFrame, size: int, percent: int) -> D
     nodes = ranked.select("node").distinct()
     one_each = sets.join(nodes, "node", "left_semi").groupBy("node").agg(
         F.min("doc_id").alias("doc_id"))
-    texts = stored(docs.select("doc_id", "text").join(one_each, "doc_id").select("node", "text"),
+    texts = stored(docs.select("doc_id", "text").join(shuffled(one_each), "doc_id").select("node", "text"),
                    "candidate-texts")
 
     links, label = None, nodes.select("node", F.col("node").alias("component"))
@@ -243,4 +243,4 @@ def keep_one_each(docs: DataFrame, size: int = SIZE, percent: int = PERCENT) ->
     """The document with the smallest ``doc_id`` of every group, with its columns as they are."""
     kept = (near_duplicate_groups(docs, size, percent).where("doc_id = component_id")
             .select("doc_id"))
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    return docs.join(shuffled(kept), "doc_id", "left_semi").select(*docs.columns)

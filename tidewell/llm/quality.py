@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewell.llm.storage import stored
+from tidewell.llm.storage import shuffled, stored
 
 SPACES = r"[\x20\x09-\x0D]+"
 SYMBOLS = r"[^#*$%&|<>]+"
@@ -142,4 +142,4 @@ def keep_good(docs: DataFrame, policy: str = CURRENT_POLICY) -> DataFrame:
     """The documents that pass ``policy``, with their columns as they are."""
     entries = stored(ledger(docs), "quality-ledger")
     kept = apply_policy(entries, policy).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    return docs.join(shuffled(kept), "doc_id", "left_semi").select(*docs.columns)

@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewell.llm.kernels import chunks, mix, rolling, span_hash
-from tidewell.llm.storage import stored
+from tidewell.llm.storage import shuffled, stored
 
 LENGTH = 200
 SHALLOW_WORDS = 2
@@ -237,7 +237,7 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, hot_group: int = HOT_G
         .groupBy("doc_id").agg(F.collect_list(F.struct(
             "gram", "at", "before", "after", "members")).alias("edges")))
     raw = F.col("text").cast("binary")
-    edges = (docs.select("doc_id", "text").join(wanted, "doc_id")
+    edges = (docs.select("doc_id", "text").join(shuffled(wanted), "doc_id")
              .select("doc_id", raw.alias("raw"), F.explode_outer("edges").alias("e"))
              .select("doc_id", "e.*", F.concat(
                  F.substring("raw", F.col("e.at") - F.col("e.before") + 1, F.col("e.before")),
@@ -273,7 +273,7 @@ def cut_repeats(docs: DataFrame, length: int = LENGTH, hot_group: int = HOT_GROU
     spans = stored(repeated_spans(docs, length, hot_group), "repeated-spans").select(
         F.col("doc_id").alias("_doc"), "spans")
     joined = docs.select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("raw")).join(
-        spans, F.col("doc_id") == F.col("_doc"), "left")
+        shuffled(spans), F.col("doc_id") == F.col("_doc"), "left")
     kept = F.expr("""
         aggregate(spans, named_struct('at', 0, 'out', X''), (a, s) -> named_struct(
           'at', s.end, 'out', concat(a.out, substring(raw, a.at + 1, s.start - a.at))),

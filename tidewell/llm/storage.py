@@ -27,6 +27,15 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def shuffled(df: DataFrame) -> DataFrame:
+    """Join ``df`` by a shuffle at every size.
+
+    For per-document tables that grow with the corpus: a small run then plans
+    and costs what a large one does, in proportion.
+    """
+    return df.hint("merge")
+
+
 FILTER_BITS = 23
 
 
