@@ -12,6 +12,9 @@ two sketches is at most the sets' symmetric difference: a linked pair differs in
 at most d bits and must agree on a whole block. Documents that agree on a block
 are compared exactly, on their texts.
 
+Before that, pairs are dropped whose short sketches of the whole set already
+differ in more than the d bits that their sizes allow.
+
 Large groups cost no comparison of all pairs. Equal sets are one node. In each
 block's group all nodes are first compared with the node that agrees with most
 others; only nodes that stay in different components are compared further.
@@ -27,7 +30,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewell.llm.components import components
@@ -36,6 +39,7 @@ from tidewell.llm.storage import shuffled, stored
 
 SIZE, PERCENT = 5, 80
 PIVOTS = 2
+SKETCH = tuple(f"bits_{i}" for i in range(8))  # 512 parity bits of the whole set
 _U = np.uint64
 
 
@@ -61,6 +65,16 @@ def set_ids(hashes: np.ndarray, begin: np.ndarray) -> np.ndarray:
     return np.where(sizes > 0, mix(sums[begin[1:]] - sums[begin[:-1]] + sizes), _U(0))
 
 
+def parity_sketch(hashes: np.ndarray, begin: np.ndarray) -> np.ndarray:
+    """One row of ``SKETCH`` words per set; every shingle flips one bit."""
+    width = 64 * len(SKETCH)
+    doc = np.repeat(np.arange(len(begin) - 1), np.diff(begin))
+    flips = np.bincount(doc * width + (mix(hashes ^ _U(0xA5A5)) % _U(width)).astype(np.int64),
+                        minlength=(len(begin) - 1) * width)
+    odd = (flips & 1).astype(np.uint8).reshape(len(begin) - 1, width)
+    return np.packbits(odd, axis=1).view(np.int64)
+
+
 def band_limits(percent: int, largest: int) -> np.ndarray:
     """First set size of each band; sizes of a linked pair differ by one band at most."""
     limits = [1]
@@ -110,19 +124,21 @@ def _signed(x: np.ndarray) -> pa.Array:
 
 
 def document_sets(docs: DataFrame, size: int) -> DataFrame:
-    """``doc_id``, ``n_shingles`` and the identity ``node`` of each document's set."""
+    """``doc_id``, ``n_shingles``, the set's identity ``node`` and its ``SKETCH``."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, end, data, offsets in chunks(batch.column("text")):
                 hashes, begin = shingle_sets(data, offsets, size)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id").slice(first, end - first),
-                     pa.array(np.diff(begin)), _signed(set_ids(hashes, begin))],
-                    names=["doc_id", "n_shingles", "node"])
+                     pa.array(np.diff(begin)), _signed(set_ids(hashes, begin)),
+                     *[pa.array(x) for x in parity_sketch(hashes, begin).T]],
+                    names=["doc_id", "n_shingles", "node", *SKETCH])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(
-        count, f"doc_id {kind}, n_shingles long, node long")
+        count, f"doc_id {kind}, n_shingles long, node long, "
+               + ", ".join(f"{b} long" for b in SKETCH))
 
 
 def _block_keys(docs: DataFrame, size: int, percent: int) -> DataFrame:
@@ -170,6 +186,14 @@ def verified(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> Dat
         compare, "a long, b long")
 
 
+def _may_link(a: str, b: str, percent: int) -> Column:
+    """Whether the sketches of ``a`` and ``b`` allow a link between sets of their sizes."""
+    apart = sum((F.bit_count(F.col(f"{a}.{x}").bitwiseXOR(F.col(f"{b}.{x}"))) for x in SKETCH),
+                F.lit(0))
+    return apart * (100 + percent) <= (F.col(f"{a}.n_shingles") + F.col(f"{b}.n_shingles")) * (
+        100 - percent)
+
+
 def similar_sets(docs: DataFrame, sets: DataFrame, size: int, percent: int) -> DataFrame | None:
     """``node`` and ``component`` of every set that is similar to another one."""
     blocks = _block_keys(docs, size, percent)
@@ -190,6 +214,8 @@ def similar_sets(docs: DataFrame, sets: DataFrame, size: int, percent: int) -> D
     texts = stored(docs.select("doc_id", "text").join(shuffled(one_each), "doc_id").select("node", "text"),
                    "candidate-texts")
 
+    sketches = stored(sets.join(nodes, "node", "left_semi").dropDuplicates(["node"]).select(
+        "node", F.struct("n_shingles", *SKETCH).alias("sketch")), "sketches")
     links, label = None, nodes.select("node", F.col("node").alias("component"))
     pivots = None
     for turn in range(PIVOTS + 1):
@@ -203,16 +229,23 @@ def similar_sets(docs: DataFrame, sets: DataFrame, size: int, percent: int) -> D
             best = open_ if pivots is None else open_.join(pivots, ["block", "node"], "left_anti")
             pivot = stored(best.groupBy("block").agg(F.max(F.struct(
                 "weight", "node", "component")).alias("p")), "pivots")
-            pairs = open_.join(pivot, "block").where("component != p.component").select(
-                F.least("node", "p.node").alias("a"), F.greatest("node", "p.node").alias("b"))
+            middle = sketches.select(F.col("node").alias("middle"), F.col("sketch").alias("other"))
+            pairs = (open_.join(pivot, "block").where("component != p.component")
+                     .select(F.col("node"), F.col("p.node").alias("middle")).distinct()
+                     .join(sketches, "node").join(middle, "middle")
+                     .where(_may_link("sketch", "other", percent)).select(
+                         F.least("node", "middle").alias("a"),
+                         F.greatest("node", "middle").alias("b")))
             used = pivot.select("block", F.col("p.node").alias("node"))
             pivots = used if pivots is None else pivots.unionByName(used)
         else:  # whatever is still apart, pair by pair; pivots have met everyone
-            rest = stored(open_.join(pivots, ["block", "node"], "left_anti"), "rest")
-            other = rest.select("block", F.col("node").alias("b"),
+            rest = stored(open_.join(pivots, ["block", "node"], "left_anti")
+                          .join(sketches, "node"), "rest")
+            other = rest.select("block", F.col("node").alias("b"), F.col("sketch").alias("other"),
                                 F.col("component").alias("component_b"))
             pairs = rest.withColumnRenamed("node", "a").join(other, "block").where(
-                "a < b and component != component_b").select("a", "b")
+                F.expr("a < b and component != component_b")
+                & _may_link("sketch", "other", percent)).select("a", "b")
         found = verified(pairs.distinct(), texts, size, percent)
         links = stored(found if links is None else found.unionByName(links), "links-found")
         grouped = stored(components(links), "components")
