@@ -4,7 +4,8 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from tidewell.plans.warehouse import Warehouse
+from tidewell.operators.merge import incremental_load
+from tidewell.plans.warehouse import INTERMEDIATE, Warehouse
 from tidewell.streaming import stream_fact, stream_patient_history
 from tidewell.sources.schemas import RAW_SCHEMAS, raw_columns
 
@@ -55,3 +56,36 @@ def test_stream_history_renumbers_on_late_versions(spark):
     h = {r.status: r for r in stream_patient_history(wh, folder).collect()}
     assert h["B"].version_number == 1 and h["B"].is_current
     assert h["A"].version_number == 2 and h["A"].effective_to == T(2024, 1, 1)
+
+
+def _row(key, **values):
+    return {"census_id": key, "modified_date": T(2024, 1, 1), "_loaded_at": T(2024, 1, 2),
+            "_row_hash": key, "_source_file": "x", **values}
+
+
+def test_stream_keeps_what_a_batch_load_stored(spark):
+    wh = Warehouse.fresh(spark, "test_backfill")
+    wh.load_fact("fact_census", {"raw_census": _census(spark, [_row("C1"), _row("C2")])})
+    folder = wh.store.path("landing", "raw_census")
+    _census(spark, [_row("C3"), _row("C2", level_of_care="GIP")]).write.parquet(folder)
+    out = {r.census_id: r.level_of_care
+           for r in stream_fact(wh, "fact_census", "raw_census", folder).collect()}
+    assert out == {"C1": None, "C2": "GIP", "C3": None}
+
+
+def test_loading_a_fact_leaves_the_intermediate_table_alone(spark):
+    wh = Warehouse.fresh(spark, "test_inputs")
+    raws = {"raw_census": _census(spark, [_row("C1", facility_id="F", census_date=None)])}
+    wh.write_intermediate(INTERMEDIATE["int_census_deduplicated"], wh.staged(raws))
+    before = wh.table("intermediate", "int_census_deduplicated").columns
+    wh.load_fact("fact_census", raws)
+    assert wh.table("intermediate", "int_census_deduplicated").columns == before
+
+
+def test_rows_without_a_time_are_loaded_on_later_runs(spark):
+    wh = Warehouse.fresh(spark, "test_null_time")
+    path, schema = wh.store.path("marts", "t"), "k string, at timestamp_ntz"
+    incremental_load(spark.createDataFrame([("a", T(2024, 1, 1))], schema), path, "k", ts="at")
+    out = incremental_load(spark.createDataFrame([("b", None), ("c", T(2023, 1, 1))], schema),
+                           path, "k", ts="at")
+    assert {r.k for r in out.collect()} == {"a", "b"}

@@ -23,12 +23,14 @@ def high_watermark_filter(df: DataFrame, target: DataFrame | None,
 
     The mark is a scalar subquery (one global ``max``), evaluated once. With no
     target, or an empty one, every row passes. The comparison is strict: rows
-    stamped at or before the mark are not loaded again.
+    stamped at or before the mark are not loaded again. Rows without a stamp
+    always pass, as nothing tells whether they were loaded; merging them again
+    changes nothing.
     """
     if target is None:
         return df
     mark = target.agg(F.max(ts).alias("mark")).scalar()
-    return df.where(mark.isNull() | (F.col(ts) > mark))
+    return df.where(mark.isNull() | F.col(ts).isNull() | (F.col(ts) > mark))
 
 
 def merge_upsert(target: DataFrame, delta: DataFrame, key: str) -> DataFrame:

@@ -70,19 +70,21 @@ INTERMEDIATE: dict[str, Model] = {m.name: m for m in [
 ]}
 
 # What each fact is loaded from when it is loaded on its own: the raw tables
-# and the intermediate model written before the merge.
+# and the intermediate model written before the merge. Inputs that differ from
+# the full build's intermediate table have a name of their own, so a single load
+# leaves that table as it is.
 FACT_INPUTS: dict[str, Model] = {
     "fact_admissions": INTERMEDIATE["int_admissions_deduplicated"],
     "fact_discharges": INTERMEDIATE["int_discharges_deduplicated"],
     "fact_referrals": INTERMEDIATE["int_referrals_deduplicated"],
-    "fact_episodes": Model("int_episodes_deduplicated", ("raw_episodes",),
+    "fact_episodes": Model("fact_episodes_input", ("raw_episodes",),
                            lambda s, w: im.episodes_latest(s["raw_episodes"], w.as_of)),
     "fact_visits": INTERMEDIATE["int_visits_deduplicated"],
-    "fact_billing": Model("int_billing_deduplicated", ("raw_billing_claims", "raw_episodes"),
+    "fact_billing": Model("fact_billing_input", ("raw_billing_claims", "raw_episodes"),
                           lambda s, w: im.billing_enriched(s["raw_billing_claims"],
                                                            s["raw_episodes"],
                                                            latest_episode=True)),
-    "fact_census": Model("int_census_deduplicated", ("raw_census",),
+    "fact_census": Model("fact_census_input", ("raw_census",),
                          lambda s, w: im.census_latest(s["raw_census"])),
     "fact_budget": INTERMEDIATE["int_budget_deduplicated"],
 }

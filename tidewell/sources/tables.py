@@ -29,53 +29,53 @@ def _fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
-def _snapshots(spark: SparkSession, path: str) -> list[tuple[int, bool]]:
-    """(number, committed) of every snapshot folder under ``path``."""
+def _snapshots(spark: SparkSession, path: str) -> list[tuple[int, bool, str]]:
+    """(number, committed, label) of every snapshot folder under ``path``."""
     fs, jpath = _fs(spark, path)
     if not fs.exists(jpath):
         return []
     found = []
     for status in fs.listStatus(jpath):
-        name = status.getPath().getName()
+        name, _, label = status.getPath().getName().partition("-")
         if status.isDirectory() and name.startswith(_SNAPSHOT_PREFIX) and name[1:].isdigit():
             committed = fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(
                 status.getPath(), _SUCCESS))
-            found.append((int(name[1:]), committed))
+            found.append((int(name[1:]), committed, label))
     return sorted(found)
 
 
-def snapshot_path(path: str, number: int) -> str:
-    return f"{path.rstrip('/')}/{_SNAPSHOT_PREFIX}{number:06d}"
+def snapshot_path(path: str, number: int, label: str = "") -> str:
+    suffix = f"-{label}" if label else ""
+    return f"{path.rstrip('/')}/{_SNAPSHOT_PREFIX}{number:06d}{suffix}"
 
 
-def current_snapshot(spark: SparkSession, path: str, before: int | None = None) -> int | None:
-    """Number of the newest committed snapshot (below ``before`` if given)."""
-    committed = [n for n, ok in _snapshots(spark, path) if ok and (before is None or n < before)]
+def has_snapshot(spark: SparkSession, path: str, label: str) -> bool:
+    """Whether a committed snapshot carries ``label``."""
+    return any(ok and found == label for _, ok, found in _snapshots(spark, path))
+
+
+def current_snapshot(spark: SparkSession, path: str) -> tuple[int, str] | None:
+    """Number and label of the newest committed snapshot."""
+    committed = [(n, label) for n, ok, label in _snapshots(spark, path) if ok]
     return committed[-1] if committed else None
 
 
-def read_table(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:
+def read_table(spark: SparkSession, path: str) -> DataFrame | None:
     """The newest committed snapshot of the table at ``path``, or None."""
-    number = current_snapshot(spark, path, before)
-    if number is None:
-        return None
-    return spark.read.parquet(snapshot_path(path, number))
+    newest = current_snapshot(spark, path)
+    return None if newest is None else spark.read.parquet(snapshot_path(path, *newest))
 
 
-def write_table(df: DataFrame, path: str, number: int | None = None,
+def write_table(df: DataFrame, path: str, label: str = "",
                 partition_by: list[str] | None = None) -> str:
-    """Write ``df`` as a new snapshot of the table at ``path`` and return its folder.
+    """Write ``df`` as the next snapshot of the table at ``path`` and return its folder.
 
-    ``number`` pins the snapshot number, which makes a replayed write (for
-    example a re-run stream micro-batch) overwrite its own earlier attempt
-    instead of adding a second copy.
+    ``label`` names what the snapshot applied, for example one micro-batch of a
+    stream, so that a replay can tell with ``has_snapshot`` that it is done.
     """
-    spark = df.sparkSession
-    if number is None:
-        existing = _snapshots(spark, path)
-        number = (existing[-1][0] + 1) if existing else 1
-    target = snapshot_path(path, number)
-    writer = df.write.mode("overwrite")
+    existing = _snapshots(df.sparkSession, path)
+    target = snapshot_path(path, existing[-1][0] + 1 if existing else 1, label)
+    writer = df.write
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(target)

@@ -39,14 +39,17 @@ def stream_fact(wh: Warehouse, fact: str, streamed_table: str, source: str,
         to_fact, max_files_per_trigger)
 
 
-def stream_patient_history(wh: Warehouse, source: str,
-                           max_files_per_trigger: int = 1) -> DataFrame:
-    """Keep the full patient version history current from landed patient rows."""
+def stream_patient_history(wh: Warehouse, source: str, max_files_per_trigger: int = 1,
+                           backfill: DataFrame | None = None) -> DataFrame:
+    """Keep the full patient version history current from landed patient rows.
+
+    ``backfill``: the raw rows of a history that was built before the stream.
+    """
     return stream_history_upsert(
         wh.spark, source, RAW_SCHEMAS["raw_patients"], "patient_id",
         wh.store.path("versions", "raw_patients"),
         wh.store.path("int", "int_patients_deduplicated"),
         wh.store.path("checkpoints", "patient_history"),
         lambda versions: im.patient_history(stage(versions, "raw_patients"), wh.as_of),
-        max_files_per_trigger)
+        max_files_per_trigger, backfill)
 

@@ -7,22 +7,23 @@ older version never replaces a newer one and exact repeats collapse; each
 micro-batch emits only the keys it changed. ``foreachBatch`` turns those rows
 into fact rows and merges them into the stored table by key.
 
-Every micro-batch writes snapshot ``batch_id + 1`` of its table, built on the
-newest committed snapshot before it. A batch that is replayed after a failure
-rewrites the same snapshot, and the checkpoint (source offsets and state)
-makes a restart skip and repeat nothing, so the result does not depend on
-batch boundaries or restarts.
+Every micro-batch adds the next snapshot of its table, built on the newest one,
+whether a stream or a batch load wrote it. The snapshot is labelled with the
+stream and the batch, so a batch that is replayed after a failure is applied
+once, and the checkpoint (source offsets and state) makes a restart skip and
+repeat nothing.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewell.operators.merge import merge_upsert
-from tidewell.sources.tables import read_table, write_table
+from tidewell.sources.tables import has_snapshot, read_table, write_table
 
 VERSION_FIELDS = ("modified_date", "_loaded_at", "_row_hash")
 
@@ -34,6 +35,11 @@ def _read_stream(spark: SparkSession, source: str, schema: str,
             .parquet(source))
 
 
+def _label(checkpoint: str, batch_id: int) -> str:
+    """Names one micro-batch of the stream that keeps its progress at ``checkpoint``."""
+    return f"{hashlib.sha256(checkpoint.encode()).hexdigest()[:12]}-{batch_id:09d}"
+
+
 def _run(writer, checkpoint: str) -> None:
     query = (writer.option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
@@ -60,11 +66,13 @@ def stream_fact_upsert(spark: SparkSession, source: str, schema: str, key: str,
               .select("_latest.row.*"))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        number = batch_id + 1
+        label = _label(checkpoint, batch_id)
+        if has_snapshot(spark, fact_path, label):
+            return
         rows = to_fact(batch)
-        base = read_table(spark, fact_path, before=number)
+        base = read_table(spark, fact_path)
         merged = rows if base is None else merge_upsert(base, rows, key).select(*base.columns)
-        write_table(merged, fact_path, number=number)
+        write_table(merged, fact_path, label)
 
     _run(latest.writeStream.outputMode("update").foreachBatch(upsert), checkpoint)
     return read_table(spark, fact_path)
@@ -73,9 +81,13 @@ def stream_fact_upsert(spark: SparkSession, source: str, schema: str, key: str,
 def stream_history_upsert(spark: SparkSession, source: str, schema: str, key: str,
                           versions_path: str, history_path: str, checkpoint: str,
                           to_history: Callable[[DataFrame], DataFrame],
-                          max_files_per_trigger: int = 1) -> DataFrame:
+                          max_files_per_trigger: int = 1,
+                          backfill: DataFrame | None = None) -> DataFrame:
     """Maintain a full version history from landed rows.
 
+    ``backfill`` holds the raw rows behind a history that was loaded before the
+    stream first ran; they are stored once, so touched keys keep those versions.
+
     Each micro-batch appends its raw rows to a versions table (one folder per
     batch, rewritten if the batch is replayed), then renumbers only the keys
     it touched: their whole history is rebuilt from every stored version with
@@ -83,21 +95,26 @@ def stream_history_upsert(spark: SparkSession, source: str, schema: str, key: st
     renumbers older ones and closes their intervals.
     """
     raw = _read_stream(spark, source, schema, max_files_per_trigger)
+    if backfill is not None and not has_snapshot(spark, f"{versions_path}/batch=-1", "backfill"):
+        write_table(backfill.select(*raw.columns), f"{versions_path}/batch=-1", "backfill")
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        number = batch_id + 1
+        label = _label(checkpoint, batch_id)
+        if has_snapshot(spark, history_path, label):
+            return
         batch.write.mode("overwrite").parquet(f"{versions_path}/batch={batch_id:09d}")
-        versions = spark.read.parquet(versions_path).select(*batch.columns)
+        versions = spark.read.option("recursiveFileLookup", "true").schema(
+            batch.schema).parquet(versions_path).select(*batch.columns)
         touched = batch.select(F.col(key).alias("_touched")).distinct()
         affected = versions.join(touched, versions[key] == touched["_touched"], "left_semi")
         fresh = to_history(affected)
-        base = read_table(spark, history_path, before=number)
+        base = read_table(spark, history_path)
         if base is None:
             merged = fresh
         else:
             kept = base.join(touched, base[key] == touched["_touched"], "left_anti")
             merged = kept.unionByName(fresh)
-        write_table(merged, history_path, number=number)
+        write_table(merged, history_path, label)
 
     _run(raw.writeStream.foreachBatch(upsert), checkpoint)
     return read_table(spark, history_path)
