@@ -6,14 +6,15 @@ similarity of at least ``percent`` percent; groups are what links reach.
 
 Method, a parity-sketch join. Documents fall into size bands so narrow that a
 linked pair shares a band or lies in two adjoining ones. For a band, the
-greatest symmetric difference d of a linked pair is known. Every shingle flips
-one bit of a sketch made of d + 1 blocks of 64 bits, so the Hamming distance of
-two sketches is at most the sets' symmetric difference: a linked pair differs in
-at most d bits and must agree on a whole block. Documents that agree on a block
-are compared exactly, on their texts.
+greatest symmetric difference d of a linked pair is known. Shingles are XOR-hashed
+into a sketch of somewhat more than d blocks. A shingle that only one of two sets
+has changes one block, so a linked pair agrees on all blocks but d. Each document
+emits its d + 1 fullest blocks, which is enough for such a pair to meet in one,
+and leaves out near-empty blocks that unlike documents share by chance. Documents
+that meet are compared exactly, on their texts.
 
-Before that, pairs are dropped whose short sketches of the whole set already
-differ in more than the d bits that their sizes allow.
+Before that, pairs are dropped by a parity sketch of 512 bits of the whole set. A
+shingle flips one bit, so the Hamming distance is at most the symmetric difference.
 
 Large groups cost no comparison of all pairs. Equal sets are one node. In each
 block's group all nodes are first compared with the node that agrees with most
@@ -96,26 +97,27 @@ def sketch_keys(hashes: np.ndarray, begin: np.ndarray, ids: np.ndarray, percent:
         target = band + ahead
         largest = limits[np.minimum(target + 1, len(limits) - 1)] - 1
         # |A xor B| <= (1 - t) / (1 + t) * (|A| + |B|), and neither set exceeds the band.
-        blocks = np.where(sizes > 0, (100 - percent) * 2 * largest // (100 + percent) + 1, 0)
+        needed = np.where(sizes > 0, (100 - percent) * 2 * largest // (100 + percent) + 1, 0)
+        blocks = needed + needed // 4
         first = np.concatenate([[0], np.cumsum(blocks)])
         each = np.repeat(np.arange(len(sizes)), sizes)
         spread = mix(hashes ^ (target[each].astype(np.uint64) << _U(32)))
         block = first[:-1][each] + ((spread >> _U(32)) * blocks[each].astype(np.uint64)
                                     >> _U(32)).astype(np.int64)
-        # Bits that an even number of shingles flip cancel out.
-        flipped = np.sort((block.astype(np.uint64) << _U(6)) | (spread & _U(63)))
-        runs = np.flatnonzero(np.concatenate([[True], flipped[1:] != flipped[:-1]]))
-        odd = flipped[runs[np.diff(np.append(runs, len(flipped))) % 2 == 1]]
+        order = np.argsort(block, kind="stable")
+        filled = np.bincount(block, minlength=first[-1])
+        heads = (np.cumsum(filled) - filled)[filled > 0]
         sketch = np.zeros(first[-1], dtype=np.uint64)
-        at = (odd >> _U(6)).astype(np.int64)
-        heads = np.flatnonzero(np.concatenate([[True], at[1:] != at[:-1]])) if len(at) else at
-        if len(at):
-            sketch[at[heads]] = np.add.reduceat(_U(1) << (odd & _U(63)), heads)
+        sketch[filled > 0] = np.bitwise_xor.reduceat(mix(spread[order]), heads)
         owner = np.repeat(np.arange(len(sizes)), blocks)
         number = np.arange(first[-1]) - first[:-1][owner]
         where = (target[owner].astype(np.uint64) << _U(40)) | number.astype(np.uint64)
-        keys.append(mix(mix(sketch) ^ mix(where)))
-        owners.append(ids[owner])
+        key = mix(mix(sketch) ^ mix(where))
+        # Fullest blocks first: equal blocks rank alike, so the first ``needed`` must meet.
+        ranked = np.lexsort((key, -filled, owner))
+        kept = ranked[number < needed[owner]]
+        keys.append(key[kept])
+        owners.append(ids[owner[kept]])
     return np.concatenate(keys), np.concatenate(owners)
 
 
