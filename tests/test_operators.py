@@ -60,6 +60,26 @@ def test_history_intervals(spark):
     assert h["old"].effective_to == h["old"].effective_from
 
 
+def test_history_of_a_busy_key_matches_numbering_in_order(spark):
+    schema = ("k string, n int, created_date timestamp_ntz, modified_date timestamp_ntz, "
+              "_loaded_at timestamp_ntz, _row_hash string")
+    start = T(2023, 1, 1)
+    rows = [("busy" if i % 3 else f"k{i % 12}", i, start + dt.timedelta(hours=i),
+             None if i % 50 == 7 else start + dt.timedelta(days=i * 37 % 400),
+             start + dt.timedelta(days=i % 9), f"h{i:03d}") for i in range(300)]
+    rows += [(None, 1000, start, start, start, "h"), (None, 1001, None, None, None, None)]
+    expected = {}
+    for key in {r[0] for r in rows}:
+        versions = sorted((r for r in rows if r[0] == key), reverse=True,
+                          key=lambda r: (r[3] or dt.datetime.min, r[4] or dt.datetime.min,
+                                         r[5] or ""))
+        for number, row in enumerate(versions, 1):
+            expected[row[1]] = (number, versions[number - 2][2] if number > 1 else None)
+    out = scd2_history(spark.createDataFrame(rows, schema), "k", "created_date").collect()
+    assert {r.n: (r.version_number, r.effective_to) for r in out} == expected
+    assert len(out) == len(rows)
+
+
 def test_not_in_versus_anti_join(spark):
     left = spark.createDataFrame([("1",), ("2",), (None,)], "k string")
     right = spark.createDataFrame([("1",), (None,)], "k string")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from tidewell.operators.merge import incremental_load
 from tidewell.plans.warehouse import INTERMEDIATE, Warehouse
+from tidewell.sources.tables import compact_table, table_writes
 from tidewell.streaming import stream_fact, stream_patient_history
 from tidewell.sources.schemas import RAW_SCHEMAS, raw_columns
 
@@ -89,3 +90,48 @@ def test_rows_without_a_time_are_loaded_on_later_runs(spark):
     out = incremental_load(spark.createDataFrame([("b", None), ("c", T(2023, 1, 1))], schema),
                            path, "k", ts="at")
     assert {r.k for r in out.collect()} == {"a", "b"}
+
+
+def _written_rows(spark, path):
+    return [(w.kind, spark.read.parquet(w.path).count()) for w in table_writes(spark, path)]
+
+
+def test_loads_and_streams_write_only_what_they_bring(spark):
+    wh = Warehouse.fresh(spark, "test_deltas")
+    path = wh.store.path("marts", "fact_census")
+    first = [_row(f"C{i}") for i in range(20)]
+    wh.load_fact("fact_census", {"raw_census": _census(spark, first)})
+    late = T(2024, 2, 1)
+    second = _row("C1", level_of_care="GIP") | {"modified_date": late, "_loaded_at": late}
+    wh.load_fact("fact_census", {"raw_census": _census(spark, [*first[2:], second])})
+    folder = wh.store.path("landing", "raw_census")
+    newest = _row("C1", level_of_care="RESPITE") | {"modified_date": T(2024, 3, 1)}
+    _census(spark, [newest, _row("C30")]).coalesce(1).write.parquet(folder)
+    out = stream_fact(wh, "fact_census", "raw_census", folder)
+    assert _written_rows(spark, path) == [("v", 20), ("d", 1), ("d", 2)]
+    rows = {r.census_id: r.level_of_care for r in out.collect()}
+    assert len(rows) == out.count() == 21 and rows["C1"] == "RESPITE" and rows["C2"] is None
+
+    compact_table(spark, path)
+    assert _written_rows(spark, path)[-1] == ("v", 21)
+    assert {r.census_id: r.level_of_care for r in wh.fact("fact_census").collect()} == rows
+
+
+def test_full_refresh_recovers_rows_below_the_mark(spark):
+    wh = Warehouse.fresh(spark, "test_refresh")
+    wh.load_fact("fact_census", {"raw_census": _census(spark, [_row("C1")])})
+    both = {"raw_census": _census(spark, [_row("C1"), _row("C2")])}
+    assert wh.load_fact("fact_census", both).count() == 1
+    assert wh.load_fact("fact_census", both, full_refresh=True).count() == 2
+
+
+def test_deltas_keep_rows_without_a_key_and_columns_they_lack(spark):
+    path = Warehouse.fresh(spark, "test_odd_deltas").store.path("marts", "t")
+    schema = "k string, at timestamp_ntz, x int"
+    incremental_load(spark.createDataFrame([("a", T(2024, 1, 1), 1), (None, T(2024, 1, 1), 2)],
+                                           schema), path, "k", ts="at")
+    incremental_load(spark.createDataFrame([(None, T(2024, 1, 2), 3)], schema), path, "k", ts="at")
+    out = incremental_load(spark.createDataFrame([("a", T(2024, 1, 3)), (None, T(2024, 1, 3))],
+                                                 "k string, at timestamp_ntz"), path, "k", ts="at")
+    assert sorted((r.k or "", r.x or 0) for r in out.collect()) == [
+        ("", 0), ("", 2), ("", 3), ("a", 1)]

@@ -2,9 +2,9 @@
 
 A fact is loaded by merging only the rows that landed after the newest
 ``_loaded_at`` already stored (the high-water mark): rows with a key already
-in the table replace it, new keys are inserted, nothing is deleted. The merge
-is computed as a DataFrame (anti join plus union) and written as a new
-snapshot of the table, so a failed run leaves the previous one in place.
+in the table replace it, new keys are inserted, nothing is deleted. Only the merged
+rows are written, as a delta of the table, so a small load stays small and a
+failed run leaves the previous table in place.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewell.sources.tables import read_table, write_table
+from tidewell.sources.tables import read_table, write_delta, write_table
 
 
 def high_watermark_filter(df: DataFrame, target: DataFrame | None,
@@ -33,6 +33,16 @@ def high_watermark_filter(df: DataFrame, target: DataFrame | None,
     return df.where(mark.isNull() | F.col(ts).isNull() | (F.col(ts) > mark))
 
 
+def carry_columns(target: DataFrame, delta: DataFrame, key: str) -> DataFrame:
+    """``delta`` with the columns only ``target`` has, taken from the row each one replaces."""
+    target_only = [c for c in target.columns if c not in delta.columns]
+    if not target_only:
+        return delta
+    carried = target.select(F.col(key).alias("_merge_key"), *target_only)
+    return (delta.join(carried, delta[key] == carried["_merge_key"], "left")
+                 .drop("_merge_key"))
+
+
 def merge_upsert(target: DataFrame, delta: DataFrame, key: str) -> DataFrame:
     """Replace target rows whose key is in ``delta``, insert the rest, delete none.
 
@@ -43,11 +53,7 @@ def merge_upsert(target: DataFrame, delta: DataFrame, key: str) -> DataFrame:
     """
     delta_keys = delta.select(F.col(key).alias("_merge_key"))
     kept = target.join(delta_keys, target[key] == delta_keys["_merge_key"], "left_anti")
-    target_only = [c for c in target.columns if c not in delta.columns]
-    if target_only:
-        carried = target.select(F.col(key).alias("_merge_key"), *target_only)
-        delta = (delta.join(carried, delta[key] == carried["_merge_key"], "left")
-                      .drop("_merge_key"))
+    delta = carry_columns(target, delta, key)
     return kept.unionByName(delta, allowMissingColumns=True)
 
 
@@ -61,18 +67,21 @@ def incremental_load(delta: DataFrame, target_path: str, key: str, ts: str = "_l
                      ) -> DataFrame:
     """Load ``delta`` into the table at ``target_path`` and return the stored result.
 
-    The first run (no committed snapshot) or ``full_refresh`` writes every row.
-    Later runs keep the rows above the stored high-water mark and merge them on
-    ``key``. ``columns`` fixes the stored column order (columns neither side
-    has are skipped).
+    The first run (no committed table) or ``full_refresh`` writes every row.
+    Later runs keep the rows above the stored high-water mark and write just
+    those; they replace stored rows with the same ``key``. ``columns`` fixes the
+    column order of the result (columns neither side has are skipped).
     """
     spark = delta.sparkSession
     target = None if full_refresh else read_table(spark, target_path)
     if target is None:
-        result = delta
+        write_table(delta, target_path)
     else:
-        result = merge_upsert(target, high_watermark_filter(delta, target, ts), key)
-    if columns is not None:
-        result = result.select(*[c for c in columns if c in result.columns])
-    write_table(result, target_path)
-    return read_table(spark, target_path)
+        fresh = high_watermark_filter(delta, target, ts)
+        write_delta(carry_columns(target, fresh, key), target_path, key)
+    return in_order(read_table(spark, target_path), columns)
+
+
+def in_order(df: DataFrame, columns: Sequence[str] | None) -> DataFrame:
+    """``df`` with those of ``columns`` it has, in that order; all as they are if None."""
+    return df if columns is None else df.select(*[c for c in columns if c in df.columns])

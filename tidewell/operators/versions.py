@@ -48,22 +48,38 @@ def latest_per_key(df: DataFrame, key, order: Sequence[Column] | None = None) ->
               .drop("_version_rank"))
 
 
-def scd2_history(df: DataFrame, key, start: Column | str, order: Sequence[Column] | None = None,
-                 ) -> DataFrame:
+def scd2_history(df: DataFrame, key: str, start: Column | str) -> DataFrame:
     """Every version of every key with its validity interval.
 
     Adds ``version_number`` (1 is the newest), ``is_current`` (version 1),
     ``effective_from`` (``start``) and ``effective_to`` (the ``effective_from``
-    of the next newer version, NULL on the newest). Both numbers come from one
-    descending window, so the data is sorted once.
+    of the next newer version, NULL on the newest).
+
+    Versions are numbered within the calendar months of a key. One short row per
+    key and month then says how many newer versions other months hold and where
+    the next newer month begins. No task has to sort all versions of a key.
     """
-    order = list(order) if order is not None else version_order()
-    start_col = F.col(start) if isinstance(start, str) else start
-    w = Window.partitionBy(*_keys(key)).orderBy(*order)
-    return (df.withColumn("effective_from", start_col)
-              .withColumn("version_number", F.row_number().over(w).cast("int"))
-              .withColumn("effective_to", F.lag("effective_from", 1).over(w))
-              .withColumn("is_current", F.col("version_number") == 1))
+    month = F.trunc(MODIFIED, "month")
+    rows = df.withColumns({"effective_from": F.col(start) if isinstance(start, str) else start,
+                           "_month": month})
+    age = F.struct(MODIFIED, LOADED, FINGERPRINT)  # NULL sorts lowest, as in version_order
+    newest_month_first = Window.partitionBy("_key").orderBy(F.col("_in_month").desc_nulls_last())
+    months = (rows.groupBy(F.col(key).alias("_key"), F.col("_month").alias("_in_month"))
+              .agg(F.count(F.lit(1)).alias("_n"),
+                   F.min_by(F.struct("effective_from"), age).alias("_oldest"))
+              .select("_key", "_in_month",
+                      (F.sum("_n").over(newest_month_first) - F.col("_n")).alias("_newer"),
+                      F.lag("_oldest.effective_from").over(newest_month_first).alias("_next")))
+    within = Window.partitionBy(key, "_month").orderBy(*version_order())
+    numbered = rows.withColumns({"_rank": F.row_number().over(within),
+                                 "_to": F.lag("effective_from").over(within)})
+    return (numbered.join(months, numbered[key].eqNullSafe(months["_key"])
+                          & numbered["_month"].eqNullSafe(months["_in_month"]))
+            .withColumn("version_number", (F.col("_rank") + F.col("_newer")).cast("int"))
+            .withColumn("effective_to", F.when(F.col("_rank") == 1, F.col("_next"))
+                        .otherwise(F.col("_to")))
+            .withColumn("is_current", F.col("version_number") == 1)
+            .drop("_month", "_rank", "_to", "_key", "_in_month", "_newer", "_next"))
 
 
 def current_versions(history: DataFrame, flag: str = "is_current") -> DataFrame:

@@ -13,6 +13,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewell.operators.merge import in_order
 from tidewell.plans import intermediate as im
 from tidewell.plans import marts
 from tidewell.plans.settings import DEFAULT_AS_OF, DEFAULT_RUN_TS
@@ -139,7 +140,9 @@ class Warehouse:
                                full_refresh=full_refresh)
 
     def fact(self, fact: str) -> DataFrame | None:
-        return self.store.read("marts", fact)
+        """The fact as stored, its columns in their declared order."""
+        df = self.store.read("marts", fact)
+        return None if df is None else in_order(df, marts.fact_columns(fact))
 
     def build_dim(self, dim: str, raws: Mapping[str, DataFrame]) -> DataFrame:
         """Write a dimension's intermediate table, then replace the dimension."""
@@ -196,7 +199,7 @@ class Warehouse:
 
     def table(self, layer: str, name: str) -> DataFrame:
         folder = "int" if layer == "intermediate" else "marts"
-        df = self.store.read(folder, name)
+        df = self.fact(name) if name in marts.FACTS else self.store.read(folder, name)
         if df is None:
             raise KeyError(f"{layer} table {name} has not been written")
         return df

@@ -1,11 +1,17 @@
-"""Parquet table storage with atomic replacement.
+"""Parquet table storage: a full base, small deltas, atomic commits.
 
 Plain Parquet has no transaction log, so a table here is a folder of numbered
-snapshots (``v000001``, ``v000002``, ...). A write goes to a new snapshot
-folder and becomes visible only when Spark's output committer has written
-its ``_SUCCESS`` marker; readers take the newest committed snapshot. A run that
-dies midway leaves an uncommitted folder that readers ignore, so the previous
-table stays whole and readable. One writer per table is assumed.
+writes. ``v000001`` is a base that holds the whole table; ``d000002`` is a delta
+that holds only the rows a later load brought. A write becomes visible when
+Spark's output committer has written its ``_SUCCESS`` marker. A run that dies
+midway leaves an uncommitted folder that readers ignore, so the previous table
+stays whole and readable. One writer per table is assumed.
+
+Readers take the newest base and the deltas after it. For each key, the rows of
+the newest delta that has it replace all earlier ones. A load thus writes as much
+as it brings, whatever the size of the table. ``compact_table`` folds the deltas
+into a new base. Folders before the newest base are never read again; removing
+them is left to the owner of the storage.
 
 All paths go through Hadoop's ``FileSystem`` API, so the same code works on a
 local disk, HDFS or an object store shared by the cluster.
@@ -16,11 +22,25 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-_SNAPSHOT_PREFIX = "v"
+_BASE, _DELTA = "v", "d"
 _SUCCESS = "_SUCCESS"
+_LOAD = "_delta_number"
+_KEY_MARK = "table_key"  # column metadata that tells readers a delta's key
+
+
+class Write(NamedTuple):
+    """One numbered folder of a table."""
+
+    number: int
+    kind: str
+    label: str
+    path: str
+    committed: bool
 
 
 def _fs(spark: SparkSession, path: str):
@@ -29,52 +49,62 @@ def _fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
-def _snapshots(spark: SparkSession, path: str) -> list[tuple[int, bool, str]]:
-    """(number, committed, label) of every snapshot folder under ``path``."""
+def table_writes(spark: SparkSession, path: str) -> list[Write]:
+    """Every base and delta folder under ``path``, oldest first."""
     fs, jpath = _fs(spark, path)
     if not fs.exists(jpath):
         return []
     found = []
     for status in fs.listStatus(jpath):
-        name, _, label = status.getPath().getName().partition("-")
-        if status.isDirectory() and name.startswith(_SNAPSHOT_PREFIX) and name[1:].isdigit():
-            committed = fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(
-                status.getPath(), _SUCCESS))
-            found.append((int(name[1:]), committed, label))
+        folder = status.getPath()
+        name, _, label = folder.getName().partition("-")
+        if status.isDirectory() and name[:1] in (_BASE, _DELTA) and name[1:].isdigit():
+            marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder, _SUCCESS)
+            found.append(Write(int(name[1:]), name[0], label, f"{path.rstrip('/')}/{folder.getName()}",
+                               fs.exists(marker)))
     return sorted(found)
 
 
-def snapshot_path(path: str, number: int, label: str = "") -> str:
-    suffix = f"-{label}" if label else ""
-    return f"{path.rstrip('/')}/{_SNAPSHOT_PREFIX}{number:06d}{suffix}"
-
-
 def has_snapshot(spark: SparkSession, path: str, label: str) -> bool:
-    """Whether a committed snapshot carries ``label``."""
-    return any(ok and found == label for _, ok, found in _snapshots(spark, path))
-
-
-def current_snapshot(spark: SparkSession, path: str) -> tuple[int, str] | None:
-    """Number and label of the newest committed snapshot."""
-    committed = [(n, label) for n, ok, label in _snapshots(spark, path) if ok]
-    return committed[-1] if committed else None
+    """Whether a committed write carries ``label``."""
+    return any(w.committed and w.label == label for w in table_writes(spark, path))
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame | None:
-    """The newest committed snapshot of the table at ``path``, or None."""
-    newest = current_snapshot(spark, path)
-    return None if newest is None else spark.read.parquet(snapshot_path(path, *newest))
+    """The committed table at ``path``, or None. Columns that deltas added come last."""
+    writes = [w for w in table_writes(spark, path) if w.committed]
+    bases = [i for i, w in enumerate(writes) if w.kind == _BASE]
+    if not bases:
+        return None
+    base = spark.read.parquet(writes[bases[-1]].path)
+    deltas = [w.path for w in writes[bases[-1] + 1:]]
+    if not deltas:
+        return base
+    changes = spark.read.option("mergeSchema", "true").parquet(*deltas)
+    key = next(f.name for f in changes.schema if f.metadata.get(_KEY_MARK))
+    newest = changes.groupBy(F.col(key).alias("_changed")).agg(F.max(_LOAD).alias("_newest"))
+    kept = base.join(newest, base[key] == newest["_changed"], "left_anti")
+    if len(deltas) > 1:
+        changes = changes.join(newest, (changes[key] == newest["_changed"])
+                               & (changes[_LOAD] < newest["_newest"]), "left_anti")
+    return kept.unionByName(changes.drop(_LOAD), allowMissingColumns=True)
+
+
+def _next_folder(spark: SparkSession, path: str, kind: str, label: str) -> tuple[int, str]:
+    writes = table_writes(spark, path)
+    number = writes[-1].number + 1 if writes else 1
+    suffix = f"-{label}" if label else ""
+    return number, f"{path.rstrip('/')}/{kind}{number:06d}{suffix}"
 
 
 def write_table(df: DataFrame, path: str, label: str = "",
                 partition_by: list[str] | None = None) -> str:
-    """Write ``df`` as the next snapshot of the table at ``path`` and return its folder.
+    """Write ``df`` as the whole table at ``path`` and return the new folder.
 
-    ``label`` names what the snapshot applied, for example one micro-batch of a
+    ``label`` names what the write applied, for example one micro-batch of a
     stream, so that a replay can tell with ``has_snapshot`` that it is done.
     """
-    existing = _snapshots(df.sparkSession, path)
-    target = snapshot_path(path, existing[-1][0] + 1 if existing else 1, label)
+    _, target = _next_folder(df.sparkSession, path, _BASE, label)
     writer = df.write
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -82,6 +112,22 @@ def write_table(df: DataFrame, path: str, label: str = "",
     return target
 
 
+def write_delta(df: DataFrame, path: str, key: str, label: str = "") -> str:
+    """Add ``df`` to the table at ``path``: its rows replace those with the same ``key``.
+
+    Only ``df`` is written. Rows without a key replace nothing and are added.
+    """
+    number, target = _next_folder(df.sparkSession, path, _DELTA, label)
+    marked = df.withMetadata(key, {_KEY_MARK: True})
+    marked.withColumn(_LOAD, F.lit(number).cast("long")).write.parquet(target)
+    return target
+
+
+def compact_table(spark: SparkSession, path: str) -> str:
+    """Fold the deltas of the table at ``path`` into a new base, which later reads start from."""
+    return write_table(read_table(spark, path), path)
+
+
 def materialize_view(df: DataFrame, name: str) -> DataFrame:
     """Publish ``df`` under ``name`` without storing it (a staging view)."""
     df.createOrReplaceTempView(name)

@@ -33,10 +33,11 @@ def stream_fact(wh: Warehouse, fact: str, streamed_table: str, source: str,
         return marts.fact_rows(fact, model.build(staged, wh), wh.run_ts)
 
     key = RAW_KEYS[streamed_table]
-    return stream_fact_upsert(
+    stream_fact_upsert(
         wh.spark, source, RAW_SCHEMAS[streamed_table], key,
         wh.store.path("marts", fact), wh.store.path("checkpoints", fact),
         to_fact, max_files_per_trigger)
+    return wh.fact(fact)
 
 
 def stream_patient_history(wh: Warehouse, source: str, max_files_per_trigger: int = 1,

@@ -7,10 +7,9 @@ older version never replaces a newer one and exact repeats collapse; each
 micro-batch emits only the keys it changed. ``foreachBatch`` turns those rows
 into fact rows and merges them into the stored table by key.
 
-Every micro-batch adds the next snapshot of its table, built on the newest one,
-whether a stream or a batch load wrote it. The snapshot is labelled with the
-stream and the batch, so a batch that is replayed after a failure is applied
-once, and the checkpoint (source offsets and state) makes a restart skip and
+Every micro-batch writes just the keys it changed, as a delta of the table that
+streams and batch loads share. The delta is labelled with the stream and the
+batch, so a batch that is replayed after a failure is applied once, and the checkpoint (source offsets and state) makes a restart skip and
 repeat nothing.
 """
 
@@ -22,8 +21,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewell.operators.merge import merge_upsert
-from tidewell.sources.tables import has_snapshot, read_table, write_table
+from tidewell.operators.merge import carry_columns
+from tidewell.sources.tables import has_snapshot, read_table, write_delta, write_table
 
 VERSION_FIELDS = ("modified_date", "_loaded_at", "_row_hash")
 
@@ -70,9 +69,11 @@ def stream_fact_upsert(spark: SparkSession, source: str, schema: str, key: str,
         if has_snapshot(spark, fact_path, label):
             return
         rows = to_fact(batch)
-        base = read_table(spark, fact_path)
-        merged = rows if base is None else merge_upsert(base, rows, key).select(*base.columns)
-        write_table(merged, fact_path, label)
+        stored = read_table(spark, fact_path)
+        if stored is None:
+            write_table(rows, fact_path, label)
+        else:
+            write_delta(carry_columns(stored, rows, key), fact_path, key, label)
 
     _run(latest.writeStream.outputMode("update").foreachBatch(upsert), checkpoint)
     return read_table(spark, fact_path)
@@ -108,13 +109,10 @@ def stream_history_upsert(spark: SparkSession, source: str, schema: str, key: st
         touched = batch.select(F.col(key).alias("_touched")).distinct()
         affected = versions.join(touched, versions[key] == touched["_touched"], "left_semi")
         fresh = to_history(affected)
-        base = read_table(spark, history_path)
-        if base is None:
-            merged = fresh
+        if read_table(spark, history_path) is None:
+            write_table(fresh, history_path, label)
         else:
-            kept = base.join(touched, base[key] == touched["_touched"], "left_anti")
-            merged = kept.unionByName(fresh)
-        write_table(merged, history_path, label)
+            write_delta(fresh, history_path, key, label)
 
     _run(raw.writeStream.foreachBatch(upsert), checkpoint)
     return read_table(spark, history_path)
