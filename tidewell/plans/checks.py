@@ -66,10 +66,35 @@ MART_RULES: dict[str, tuple[tuple[str, ...], tuple[str, ...]]] = {
     "fact_budget": (("pk_budget", "budget_id"), ("budget_date",)),
 }
 
+# Declared rules of staged clinical tables and of seeds, which not every warehouse has.
+OPTIONAL_RULES: dict[str, tuple[tuple[str, ...], tuple[str, ...]]] = {
+    "stg_diagnoses": (("diagnosis_id",), ()),
+    "stg_care_plans": (("care_plan_id",), ()),
+    "stg_clinical_assessments": (("assessment_id",), ()),
+    "stg_seed_patients": (("patient_id",), ("_row_hash",)),
+    "stg_seed_facilities": (("facility_id",), ("_row_hash",)),
+    "stg_seed_staff": (("staff_id",), ("_row_hash",)),
+    "stg_seed_admissions": (("admission_id",), ("_row_hash",)),
+    "stg_seed_episodes": (("episode_id",), ("_row_hash",)),
+    "stg_seed_visits": (("visit_id",), ("_row_hash",)),
+    "int_seed_patients_deduplicated": (("patient_id",), ("_hash_key",)),
+    "int_seed_facilities_deduplicated": (("facility_id",), ("_hash_key",)),
+    "int_seed_staff_deduplicated": (("staff_id",), ("_hash_key",)),
+    "int_seed_admissions_deduplicated": (("admission_id",), ("_hash_key",)),
+    "int_seed_episodes_deduplicated": (("episode_id",), ("_hash_key",)),
+    "int_seed_visits_deduplicated": (("visit_id",), ("_hash_key",)),
+}
+
 # Accepted values: (table, column) -> allowed values.
 EPISODE_LIFECYCLES = ("ACTIVE", "DISCHARGED", "REVOKED", "PENDING", "CLOSED", "EXPIRED")
 FUNNEL_STAGES = ("CONVERTED", "DECLINED", "PENDING", "ACCEPTED", "CANCELLED", "WITHDRAWN")
 
+ACCEPTED_VALUES = (
+    ("int_episodes_deduplicated", "episode_lifecycle_status", EPISODE_LIFECYCLES),
+    ("int_referral_to_admission_funnel", "funnel_stage", FUNNEL_STAGES),
+    ("fact_referrals", "is_converted", ("true", "false")),
+)
+
 # Facts whose patient_id must exist in dim_patients.
 PATIENT_REFERENCES = ("fact_census", "fact_admissions")
 
@@ -104,6 +129,17 @@ def staging_key_checks(staged: Mapping[str, DataFrame]) -> DataFrame:
     return _union(parts)
 
 
+def accepted_value_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Rows outside the accepted list of each rule on ``tables``, zeros included; NULL passes."""
+    parts = []
+    for model, column, values in ACCEPTED_VALUES:
+        if model in tables:
+            outside = ~F.col(column).cast("string").isin(list(values))  # NULL for NULL
+            parts.append(row_count_rule(tables[model].where(outside), model, column,
+                                        "accepted_values"))
+    return _union(parts)
+
+
 def accepted_value_failures(episodes: DataFrame, funnel: DataFrame,
                             fact_referrals: DataFrame) -> DataFrame:
     """Each value outside its accepted list with its row count; NULL passes."""

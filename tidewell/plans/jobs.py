@@ -9,6 +9,8 @@ stored, read back. Clock-dependent values use ``as_of`` and ``run_ts``
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -179,38 +181,19 @@ def mart_key_checks(spark: SparkSession, raw_dir: str) -> DataFrame:
     return ck.declared_counts(tables, ck.MART_RULES)
 
 
-def _accepted_as_rules(accepted: DataFrame) -> DataFrame:
-    return (accepted.groupBy("model", "column_name")
-            .agg(F.sum("n").cast("bigint").alias("failures"))
-            .select("model", "column_name", F.lit("accepted_values").alias("check_name"),
-                    "failures"))
-
-
-def intermediate_declared_checks(spark: SparkSession, raw_dir: str) -> DataFrame:
+def intermediate_declared_checks(spark: SparkSession, raw_dir: str,
+                                 further: Mapping[str, DataFrame] | None = None) -> DataFrame:
     """Declared not-null, unique and accepted-value failures on the intermediate tables.
 
-    Accepted-value rules report the number of rows outside their list, zero
-    included.
+    Every rule has a row, with zero failures if it passes. ``further`` holds seed
+    tables to check as well, by model name.
     """
     wh = _wh(spark, "intermediate_checks", DEFAULT_AS_OF, DEFAULT_RUN_TS)
     st = Warehouse.staged(read_raws(spark, raw_dir))
     ints = {name: wh.write_intermediate(m, st) for name, m in INTERMEDIATE.items()}
-    declared = ck.declared_counts(ints, ck.INTERMEDIATE_RULES)
-    accepted = [
-        ("int_episodes_deduplicated", "episode_lifecycle_status", ck.EPISODE_LIFECYCLES),
-        ("int_referral_to_admission_funnel", "funnel_stage", ck.FUNNEL_STAGES),
-    ]
-    parts = [declared]
-    for model, col, values in accepted:
-        c = F.col(col)
-        parts.append(ints[model].agg(
-            F.count_if(c.isNotNull() & ~c.isin(list(values))).cast("bigint").alias("failures"))
-            .select(F.lit(model).alias("model"), F.lit(col).alias("column_name"),
-                    F.lit("accepted_values").alias("check_name"), "failures"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return ck.declared_counts({**ints, **(further or {})},
+                              ck.INTERMEDIATE_RULES | ck.OPTIONAL_RULES).unionByName(
+        ck.accepted_value_counts(ints))
 
 
 def accepted_values_checks(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -285,16 +268,18 @@ def warehouse_full_build(spark: SparkSession, raw_dir: str, as_of=DEFAULT_AS_OF,
     return wh.full_build(read_raws(spark, raw_dir))
 
 
-def warehouse_check_suite(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Every declared and hand-written check over all layers after a full build."""
+def warehouse_check_suite(spark: SparkSession, raw_dir: str,
+                          further: Mapping[str, DataFrame] | None = None) -> DataFrame:
+    """Every declared and hand-written check over all layers after a full build.
+
+    Every rule has a row, with zero failures if it passes. ``further`` holds
+    tables outside the build, such as seeds, by model name.
+    """
     wh = _full_build(spark, raw_dir, "check_suite")
     raws = read_raws(spark, raw_dir)
     st = Warehouse.staged(raws)
     ints = {name: wh.table("intermediate", name) for name in INTERMEDIATE}
     mart_tables = {m: wh.table("mart", m) for m in ck.MART_RULES}
-    accepted = ck.accepted_value_failures(ints["int_episodes_deduplicated"],
-                                          ints["int_referral_to_admission_funnel"],
-                                          mart_tables["fact_referrals"])
     relationships = ck.relationship_failures(mart_tables, mart_tables["dim_patients"]).select(
         "model", "column_name", F.lit("relationships").alias("check_name"), "failures")
     hand_written = [
@@ -317,8 +302,10 @@ def warehouse_check_suite(spark: SparkSession, raw_dir: str) -> DataFrame:
                           "int_billing_deduplicated", "billed_amount", "no_negative_billing"),
     ]
     parts = [ck.staging_key_checks(st), ck.declared_counts(ints, ck.INTERMEDIATE_RULES),
-             _accepted_as_rules(accepted), ck.declared_counts(mart_tables, ck.MART_RULES),
-             relationships, *hand_written]
+             ck.accepted_value_counts({**ints, **mart_tables}),
+             ck.declared_counts(mart_tables, ck.MART_RULES), relationships, *hand_written]
+    if further:
+        parts.append(ck.declared_counts(further, ck.OPTIONAL_RULES))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
