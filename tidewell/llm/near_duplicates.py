@@ -202,15 +202,14 @@ def similar_sets(docs: DataFrame, sets: DataFrame, size: int, percent: int) -> D
     group = Window.partitionBy("block")
     shared = stored(blocks.withColumn("least", F.min("node").over(group))
                     .withColumn("most", F.max("node").over(group))
-                    .where("least != most").select("block", "node").distinct(), "shared-blocks")
+                    .withColumn("n", F.count(F.lit(1)).over(group))
+                    .where("least != most").select("block", "node", "n").distinct(),
+                    "shared-blocks")
     if shared.isEmpty():
         return None
     # The node that agrees with most others is closest to the middle of its group.
-    ties = shared.groupBy("block").agg(F.count(F.lit(1)).alias("n"))
-    weight = stored(shared.join(stored(ties, "block-sizes"), "block").groupBy("node")
-                    .agg(F.sum("n").alias("weight")), "weights")
-    ranked = stored(shared.join(weight, "node"), "weighted-blocks")
-    nodes = ranked.select("node").distinct()
+    weight = stored(shared.groupBy("node").agg(F.sum("n").alias("weight")), "weights")
+    nodes = weight.select("node")
     one_each = sets.join(nodes, "node", "left_semi").groupBy("node").agg(
         F.min("doc_id").alias("doc_id"))
     texts = stored(docs.select("doc_id", "text").join(shuffled(one_each), "doc_id").select("node", "text"),
@@ -218,15 +217,18 @@ def similar_sets(docs: DataFrame, sets: DataFrame, size: int, percent: int) -> D
 
     sketches = stored(sets.join(nodes, "node", "left_semi").dropDuplicates(["node"]).select(
         "node", F.struct("n_shingles", *SKETCH).alias("sketch")), "sketches")
-    links, label = None, nodes.select("node", F.col("node").alias("component"))
-    pivots = None
+    # At first every node is a component of its own, and so every shared block is open.
+    open_ = stored(shared.drop("n").join(weight, "node").withColumn("component", F.col("node")),
+                   "open-blocks")
+    grouped = pivots = None
     for turn in range(PIVOTS + 1):
-        placed = stored(ranked.join(label, "node"), "placed-blocks")
-        mixed = placed.groupBy("block").agg(F.min("component").alias("low"),
-                                            F.max("component").alias("high")).where("low != high")
-        open_ = stored(placed.join(stored(mixed.select("block"), "open"), "block"), "open-blocks")
-        if open_.isEmpty():
-            break
+        if turn:
+            placed = stored(open_.drop("component").join(label, "node"), "placed-blocks")
+            mixed = placed.groupBy("block").agg(F.min("component").alias("low"),
+                                                F.max("component").alias("high")).where("low != high")
+            open_ = stored(placed.join(stored(mixed.select("block"), "open"), "block"), "open-blocks")
+            if open_.isEmpty():
+                break
         if turn < PIVOTS:
             best = open_ if pivots is None else open_.join(pivots, ["block", "node"], "left_anti")
             pivot = stored(best.groupBy("block").agg(F.max(F.struct(
@@ -248,12 +250,13 @@ def similar_sets(docs: DataFrame, sets: DataFrame, size: int, percent: int) -> D
             pairs = rest.withColumnRenamed("node", "a").join(other, "block").where(
                 F.expr("a < b and component != component_b")
                 & _may_link("sketch", "other", percent)).select("a", "b")
-        found = verified(pairs.distinct(), texts, size, percent)
-        links = stored(found if links is None else found.unionByName(links), "links-found")
+        links = verified(pairs.distinct(), texts, size, percent)
+        if grouped is not None:
+            links = links.unionByName(grouped.toDF("a", "b"))
         grouped = stored(components(links), "components")
         label = nodes.join(grouped, "node", "left").select(
             "node", F.coalesce("component", "node").alias("component"))
-    return None if links is None else grouped
+    return grouped
 
 
 def near_duplicate_groups(docs: DataFrame, size: int = SIZE, percent: int = PERCENT) -> DataFrame:
