@@ -42,28 +42,34 @@ def orphan_foreign_keys(raws: Mapping[str, DataFrame]) -> DataFrame:
     """Per reference column: rows checked, NULL references and orphans.
 
     Children are the latest version of each key; parents are every key value
-    of the parent table. Parent keys are made distinct (a partial aggregate)
-    so the left join never repeats a child row.
+    of the parent table. Each child table is deduplicated once, and its rows are
+    counted per referenced value before they meet the parents, so NULLs and busy
+    parents reach the join as one row each.
     """
-    latest = {}
-    parts = []
-    for child, column, parent in FOREIGN_KEYS:
-        if child not in latest:
-            latest[child] = latest_per_key(raws[child], RAW_KEYS[child])
-        keys = (raws[parent].select(F.col(RAW_KEYS[parent]).alias("_parent_key")).distinct()
-                .withColumn("_found", F.lit(True)))
-        rows = latest[child].select(column)
-        joined = rows.join(keys, rows[column] == keys["_parent_key"], "left")
-        parts.append(joined.agg(
-            F.count(F.lit(1)).alias("checked"),
-            F.count_if(F.col(column).isNull()).alias("null_refs"),
-            F.count_if(F.col(column).isNotNull() & F.col("_found").isNull()).alias("orphans"),
-        ).select(F.lit(child).alias("child_table"), F.lit(column).alias("column_name"),
-                 F.lit(parent).alias("parent_table"), "checked", "null_refs", "orphans"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    rule = ["child_table", "column_name", "parent_table"]
+    spark = next(iter(raws.values())).sparkSession
+    counts = spark.createDataFrame(FOREIGN_KEYS, ", ".join(f"{c} string" for c in rule)).select(
+        *rule, F.lit(None).cast("string").alias("value"), F.lit(0).cast("bigint").alias("n"))
+    for child in dict.fromkeys(c for c, _, _ in FOREIGN_KEYS):
+        references = F.array(*[
+            F.struct(F.lit(column).alias("column_name"), F.lit(parent).alias("parent_table"),
+                     F.col(column).alias("value"))
+            for table, column, parent in FOREIGN_KEYS if table == child])
+        counts = counts.unionByName(
+            latest_per_key(raws[child], RAW_KEYS[child])
+            .select(F.lit(child).alias("child_table"), F.inline(references))
+            .groupBy(*rule, "value").agg(F.count(F.lit(1)).alias("n")))
+    keys = None
+    for parent in dict.fromkeys(p for _, _, p in FOREIGN_KEYS):
+        own = raws[parent].select(F.lit(parent).alias("parent_table"),
+                                  F.col(RAW_KEYS[parent]).alias("value")).distinct()
+        keys = own if keys is None else keys.unionByName(own)
+    joined = counts.join(keys.withColumn("found", F.lit(True)), ["parent_table", "value"], "left")
+    missing = F.col("value").isNotNull() & F.col("found").isNull()
+    return joined.groupBy(*rule).agg(
+        F.sum("n").alias("checked"),
+        F.sum(F.when(F.col("value").isNull(), F.col("n")).otherwise(0)).alias("null_refs"),
+        F.sum(F.when(missing, F.col("n")).otherwise(0)).alias("orphans"))
 
 
 def facility_monthly_adc_vs_budget(targets: DataFrame, census: DataFrame) -> DataFrame:
