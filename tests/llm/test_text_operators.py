@@ -47,6 +47,13 @@ def test_quality_measurements(docs):
     assert not got[14].kept and got[14].n_abuse == 1
 
 
+def test_only_blanks_are_trimmed(spark):
+    texts = ["far off", "ff", "f", "\fone two\f", "\x0b\f\r f \t"]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: (r.n_words, r.word_chars) for r in quality.report(table).collect()}
+    assert got == {0: (2, 6), 1: (1, 2), 2: (1, 1), 3: (2, 6), 4: (1, 1)}
+
+
 def test_policies_and_ablation_use_the_ledger_only(docs):
     entries = quality.ledger(docs).persist()
     n = {r.rule: r for r in quality.ablation(entries, "2024-base").collect()}

@@ -70,7 +70,7 @@ MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words
 def measure(docs: DataFrame) -> DataFrame:
     """Measurements of every document's whole text."""
     text = F.coalesce("text", F.lit(""))
-    trimmed = F.expr(r"trim(BOTH ' \t\n\u000B\f\r' FROM coalesce(text, ''))")
+    trimmed = F.expr(r"trim(BOTH ' \t\n\u000B\u000C\r' FROM coalesce(text, ''))")
     lines = F.filter(F.split(text, "\n", -1), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))
     abuse = r"(?i)(?<![\p{L}\p{N}])(?:" + "|".join(ABUSE) + r")(?![\p{L}\p{N}])"
     first = docs.select(
