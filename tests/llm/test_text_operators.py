@@ -54,6 +54,14 @@ def test_only_blanks_are_trimmed(spark):
     assert got == {0: (2, 6), 1: (1, 2), 2: (1, 1), 3: (2, 6), 4: (1, 1)}
 
 
+def test_one_insult_in_a_long_text_is_no_verdict(spark):
+    long = " ".join(f"word{i}" for i in range(400))
+    table = spark.createDataFrame([(0, f"{long} trash"), (1, f"{long}{' Trash, idiot!' * 5}")],
+                                  "doc_id long, text string")
+    got = {r.doc_id: (r.kept, r.n_abuse) for r in quality.report(table).collect()}
+    assert got == {0: (True, 1), 1: (False, 10)}
+
+
 def test_policies_and_ablation_use_the_ledger_only(docs):
     entries = quality.ledger(docs).persist()
     n = {r.rule: r for r in quality.ablation(entries, "2024-base").collect()}

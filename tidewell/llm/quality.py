@@ -12,19 +12,17 @@ of the input are ignored.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidewell.llm import toxicity
 from tidewell.llm.storage import shuffled, stored
 
 SPACES = r"[\x20\x09-\x0D]+"
 SYMBOLS = r"[^#*$%&|<>]+"
-# Insults that mark a text as abusive; matched as whole words in any case.
-ABUSE = ("asshole", "bastard", "bitch", "clown", "disgusting", "dumbass", "idiot", "idiots",
-         "imbecile", "jerk", "loser", "losers", "moron", "morons", "pathetic", "scum", "stupid",
-         "trash", "vermin", "worthless")
 
 
 @dataclass(frozen=True)
@@ -42,7 +40,7 @@ RULES = (
     Rule("many_symbols", "10 * n_symbols > n_words"),
     Rule("repeated_lines", "10 * n_dup_lines > 3 * n_lines"),
     Rule("word_length", "word_chars < 2 * n_words or word_chars > 20 * n_words"),
-    Rule("abusive", "n_abuse > 0"),
+    Rule("abusive", "toxicity > n_words"),
 )
 BASE = ("too_few_words", "repeated_windows")
 # Policies by version: the rules each one enforces.
@@ -64,24 +62,23 @@ def _repeat_words(windows: Column) -> Column:
 
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines",
-            "n_abuse")
+            "n_abuse", "toxicity")
 
 
-def measure(docs: DataFrame) -> DataFrame:
+def measure(docs: DataFrame, toxic_terms: Mapping[str, float] = toxicity.BUILT_IN) -> DataFrame:
     """Measurements of every document's whole text."""
     text = F.coalesce("text", F.lit(""))
     trimmed = F.expr(r"trim(BOTH ' \t\n\u000B\u000C\r' FROM coalesce(text, ''))")
     lines = F.filter(F.split(text, "\n", -1), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))
-    abuse = r"(?i)(?<![\p{L}\p{N}])(?:" + "|".join(ABUSE) + r")(?![\p{L}\p{N}])"
-    first = docs.select(
-        "doc_id", F.split(trimmed, SPACES, -1).alias("words"), lines.alias("lines"),
-        F.length(F.regexp_replace(text, SYMBOLS, "")).cast("long").alias("n_symbols"),
-        F.regexp_count(text, F.lit(abuse)).cast("long").alias("n_abuse"))
+    first = toxicity.weigh(docs.select("doc_id", "text"), toxic_terms).select(
+        "doc_id", "n_abuse", "toxicity",
+        F.split(trimmed, SPACES, -1).alias("words"), lines.alias("lines"),
+        F.length(F.regexp_replace(text, SYMBOLS, "")).cast("long").alias("n_symbols"))
     # Hashes alone tell whether any window repeats; only then are positions needed.
     hashes = F.transform(F.expr("slice(words, 1, greatest(size(words) - 2, 0))"),
                          lambda w, i: F.xxhash64(w, F.get("words", i + 1), F.get("words", i + 2)))
     second = first.select(
-        "doc_id", "n_symbols", "n_abuse",
+        "doc_id", "n_symbols", "n_abuse", "toxicity",
         F.when(F.get("words", F.lit(0)) == "", 0).otherwise(F.size("words"))
         .cast("long").alias("n_words"),
         F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
@@ -98,13 +95,13 @@ def measure(docs: DataFrame) -> DataFrame:
             .select("doc_id", *MEASURES))
 
 
-def ledger(docs: DataFrame) -> DataFrame:
+def ledger(docs: DataFrame, toxic_terms: Mapping[str, float] = toxicity.BUILT_IN) -> DataFrame:
     """The ledger to store: measurements plus ``failed_rules`` (bit i is set if rule i fails)."""
     bits = None
     for i, rule in enumerate(RULES):
         bit = F.when(F.expr(rule.fails), F.lit(1 << i)).otherwise(F.lit(0)).cast("long")
         bits = bit if bits is None else bits.bitwiseOR(bit)
-    return measure(docs).withColumn("failed_rules", bits)
+    return measure(docs, toxic_terms).withColumn("failed_rules", bits)
 
 
 def apply_policy(entries: DataFrame, policy: str = CURRENT_POLICY) -> DataFrame:
@@ -128,18 +125,20 @@ def ablation(entries: DataFrame, policy: str = CURRENT_POLICY) -> DataFrame:
                  .alias("n_only_this")))
 
 
-def report(docs: DataFrame, policy: str = CURRENT_POLICY) -> DataFrame:
+def report(docs: DataFrame, policy: str = CURRENT_POLICY,
+           toxic_terms: Mapping[str, float] = toxicity.BUILT_IN) -> DataFrame:
     """The ledger with the verdict of the base rules and of ``policy``."""
     base = F.col("failed_rules").bitwiseAND(F.lit(mask(BASE)).cast("long")) != 0
-    out = apply_policy(ledger(docs), policy).withColumn("base_failed", base)
+    out = apply_policy(ledger(docs, toxic_terms), policy).withColumn("base_failed", base)
     return (out.withColumn("kept", F.col("kept") & ~F.col("base_failed"))
             .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines",
                     "n_repeat_words", "base_failed", "kept", "n_lines", "n_abuse",
-                    "failed_rules"))
+                    "toxicity", "failed_rules"))
 
 
-def keep_good(docs: DataFrame, policy: str = CURRENT_POLICY) -> DataFrame:
+def keep_good(docs: DataFrame, policy: str = CURRENT_POLICY,
+              toxic_terms: Mapping[str, float] = toxicity.BUILT_IN) -> DataFrame:
     """The documents that pass ``policy``, with their columns as they are."""
-    entries = stored(ledger(docs), "quality-ledger")
+    entries = stored(ledger(docs, toxic_terms), "quality-ledger")
     kept = apply_policy(entries, policy).where("kept").select("doc_id")
     return docs.join(shuffled(kept), "doc_id", "left_semi").select(*docs.columns)
