@@ -13,14 +13,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewell.llm import decontamination, lines, mixing, near_duplicates, quality
+from tidewell.llm import decontamination, lines, mixing, near_duplicates, quality, toxicity
 from tidewell.llm.queries import DOMAIN_TARGETS, labelled_domains
 from tidewell.llm.storage import stored
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that fail a quality rule."""
-    return quality.keep_good(docs)
+    labels = spark.read.parquet(f"{folder}/labels.parquet")
+    return quality.keep_good(docs, toxic_terms=toxicity.learn(docs, labels))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -10,7 +10,8 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tidewell.llm import decontamination, language, mixing, mixture_scores, privacy, quality
+from tidewell.llm import (decontamination, language, mixing, mixture_scores, privacy, quality,
+                          toxicity)
 
 SPACE_WORDS = r"[^\x20\x09-\x0D]+"
 LATIN_WORDS = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -62,6 +63,21 @@ def test_one_insult_in_a_long_text_is_no_verdict(spark):
     assert got == {0: (True, 1), 1: (False, 10)}
 
 
+def test_toxic_terms_are_learned_in_any_language(spark):
+    # Invented words stand for a language with its own insults and everyday words.
+    def text(i, toxic):
+        words = [f"слово{(i * 7 + k * k) % 97}" for k in range(80)]
+        return " ".join(words[:40] + (["Гадкий,", "мерзкая"] if toxic else ["trash"]) + words[40:])
+
+    rows = [(i, text(i, i % 4 == 0), int(i % 4 == 0)) for i in range(240)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    terms = toxicity.learn(table, table.where("doc_id < 160").select("doc_id", "toxic"))
+    assert {"гадкий", "мерзка", "idiot"} <= set(terms) and "trash" not in terms
+    got = quality.report(table, toxic_terms=terms).where("doc_id >= 160").collect()
+    assert all((r.toxicity > r.n_words) == (r.doc_id % 4 == 0) for r in got) and len(got) == 80
+    assert toxicity.learn(table, table.limit(0)) == toxicity.BUILT_IN
+
+
 def test_policies_and_ablation_use_the_ledger_only(docs):
     entries = quality.ledger(docs).persist()
     n = {r.rule: r for r in quality.ablation(entries, "2024-base").collect()}

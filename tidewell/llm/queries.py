@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewell.llm import (decontamination, language, lines, mixing, mixture_scores,
-                          near_duplicates, privacy, quality, repeated_passages, warc)
+                          near_duplicates, privacy, quality, repeated_passages, toxicity, warc)
 from tidewell.llm.storage import scratch_path
 
 # Parts of the training mix: mostly good text, little of the rest.
@@ -30,7 +30,8 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_ledger(spark: SparkSession, folder: str) -> DataFrame:
     """Quality measurements, failed rules and verdict of every document."""
-    return quality.report(_table(spark, folder, "documents"))
+    docs = _table(spark, folder, "documents")
+    return quality.report(docs, toxic_terms=toxicity.learn(docs, _table(spark, folder, "labels")))
 
 
 def text_scores(spark: SparkSession, folder: str) -> DataFrame:
