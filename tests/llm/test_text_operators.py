@@ -126,6 +126,18 @@ def test_personal_data_spans(docs):
     assert clean[11] == "[phone]. +49" and clean[0] is None and clean[4] == TEXTS[4]
 
 
+def test_loose_spellings_of_personal_data_are_found(spark):
+    # Made-up numbers and addresses.
+    texts = [f"call +1 (5{i % 90 + 10}) 555-{1000 + i} or mail user{i}@site{i % 7}.org, from "
+             f"10.{i % 200}.100.{i % 250} with 41111111111{10000 + i}" for i in range(200)]
+    texts += ["call (555) 123-4567 now", "write to name [at] site.org, please",
+              "on 2024-01-05 10 of 999.999.999.999 with 1234567890123456", "sit (at) home"]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r for r in privacy.personal_data(table).where("doc_id >= 200").collect()}
+    assert [got[i].spans for i in range(200, 204)] == ["phone:5:19", "email:9:27", "", ""]
+    assert got[200].n_phone == got[201].n_email == 0  # not certain
+
+
 def test_language_of_held_out_texts(spark):
     vocabulary = {"aa": "wer das und nicht ist", "bb": "the of and that is", "cc": "los que para una"}
     rows = [(i, " ".join(v.split()[(i * k) % 4] for k in range(1, 12)), lang)

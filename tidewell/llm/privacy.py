@@ -4,9 +4,13 @@ Strict patterns with checks (Luhn, digit counts, octets) give the base spans,
 which are always reported. High-recall generators then propose looser and
 overlapping spans; gradient-boosted trees score each proposal from its format
 and the words before it, and the ones above a calibrated threshold are added.
-The trees learn from the base spans: a proposal counts as personal data if the
-strict patterns agree with it. The threshold is the lowest score that keeps
-``PRECISION`` on documents kept out of training.
+The trees learn from the base spans and from looser spellings derived from them:
+phone numbers without plus sign or country code, addresses with [at] for @.
+Counterexamples are proposals that fail the checks of a kind or are data of
+another kind. What passes the checks without having the strict form is left
+undecided in training, and is what the trees may add. The threshold is the lowest
+score that keeps ``PRECISION`` on derived spellings and counterexamples of
+documents kept out of training.
 
 Spans are code-point positions, end exclusive. NULL text counts as empty.
 Repeated texts get the same spans; a table without any proposal, or with
@@ -35,9 +39,11 @@ PATTERNS = {
 OCTET = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 DIGITS = r"[^0-9]+"
 PROPOSALS = {
-    "email": r"(?i)(?<!\S)[^\s@]{1,64}(?:@|\x20?[\[(]at[\])]\x20?)[^\s@]{3,255}",
+    "email": r"(?i)(?<!\S)[^\s@]{1,64}(?:@|\x20?[\[(]at[\])]\x20?)[^\s@]{2,254}[\p{L}\p{N}]",
     "number": r"(?<![0-9A-Za-z])[+(]?[0-9][0-9\x20().-]{5,24}[0-9](?![0-9A-Za-z])",
 }
+DOMAIN = r"(?i)(?:@|[\[(]at[\])]\x20?)[a-z0-9-]+(?:\.[a-z0-9-]+)+"
+DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}(?![0-9])"
 CONTEXT = {
     "email": "mail|contact|write", "ip": r"\bip\b|host|server|address",
     "card": "card|visa|payment|account", "phone": "phone|tel|call|fax|mobile",
@@ -123,8 +129,34 @@ def find_spans(docs: DataFrame) -> DataFrame:
         *[F.coalesce(x, empty) for x in loose]).alias("proposals"))
 
 
+def _passes(kind: str) -> Column:
+    """Whether a proposal, whatever its form, meets the checks of a kind."""
+    value = F.col("value")
+    if kind == "email":
+        return value.rlike(DOMAIN)
+    if kind == "card":
+        return _valid(kind, value) & F.length(F.regexp_replace(value, DIGITS, "")).between(13, 19)
+    return _valid(kind, value) & ~value.rlike(DATE)
+
+
+def _spellings() -> Column:
+    """The proposal's text first, then looser spellings if it is a strict address or number."""
+    value = F.col("value")
+    loose = {"email": [F.regexp_replace(value, "@", " [at] "), F.regexp_replace(value, "@", "(at)")],
+             "phone": [F.regexp_replace(value, r"^\+", ""),
+                       F.regexp_replace(value, r"^\+(?:[0-9]{1,3}[\x20.-]+)?", "")]}
+    out = F.array(value)
+    for kind, others in loose.items():
+        out = F.when(F.col("same") & (F.col("kind_no") == KINDS.index(kind)),
+                     F.array(value, *others)).otherwise(out)
+    return out
+
+
 def _candidates(found: DataFrame) -> DataFrame:
-    """One row per proposal and kind it may be, with features and the label from the base."""
+    """One row per proposal, kind it may be and spelling, with features.
+
+    ``label`` is NULL where neither the base spans nor the checks decide.
+    """
     rows = found.where(F.size("proposals") > 0).select("doc_id", "base", F.inline("proposals"))
     kinds = F.when(F.col("generator") == "email", F.array(F.lit(0))).otherwise(
         F.array(F.lit(1), F.lit(2), F.lit(3)))
@@ -140,27 +172,35 @@ def _candidates(found: DataFrame) -> DataFrame:
     same = F.exists("base", lambda b: (b["kind_no"] == F.col("kind_no"))
                     & (b["start"] < F.col("end")) & (b["end"] > F.col("start")))
     known = F.exists("base", lambda b: (b["start"] < F.col("end")) & (b["end"] > F.col("start")))
-    features = rows.withColumn("kind_no", F.explode(kinds)).select(
+    passes = F.lit(False)
+    for i, kind in enumerate(KINDS):
+        passes = F.when(F.col("kind_no") == i, _passes(kind)).otherwise(passes)
+    label = F.when(F.col("same"), 1.0).when(F.col("known") | ~passes, 0.0)
+    spelled = (rows.withColumn("kind_no", F.explode(kinds)).withColumn("same", same)
+               .withColumn("known", known).withColumn("label", label)
+               .select("doc_id", "start", "end", "kind_no", "before", "known", "label",
+                       F.posexplode(_spellings()).alias("spelling", "value")))
+    features = spelled.select(
         "doc_id", "start", "end", "kind_no", F.length("value").alias("n_chars"),
         count("[0-9]").alias("n_digits"), F.size(groups).alias("n_groups"),
         F.coalesce(F.array_max(F.transform(groups, F.length)), F.lit(0)).alias("longest_group"),
         F.col("value").contains("+").alias("has_plus"), F.col("value").contains("(")
         .alias("has_parens"), count(r"\.").alias("n_dots"), count(r"[\x20-]").alias("n_breaks"),
         F.col("value").contains("@").alias("has_at"), context.alias("context"),
-        same.cast("double").alias("label"), known.alias("known"))
-    return features.select("doc_id", "start", "end", "label", "known",
+        "label", "known", (F.col("spelling") > 0).alias("derived"))
+    return features.select("doc_id", "start", "end", "label", "known", "derived",
                            *[F.col(c).cast("double").alias(c) for c in FEATURES])
 
 
 def accepted_proposals(candidates: DataFrame, precision: float = PRECISION,
                        training_rows: int = TRAINING_ROWS) -> DataFrame | None:
-    """Proposals outside the base spans that the calibrated trees accept, or None.
+    """Undecided proposals outside the base spans that the calibrated trees accept, or None.
 
     The trees are fitted on at most ``training_rows`` distinct feature vectors,
     each weighted by how often it occurs.
     """
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
-    vectors = (candidates.where(~held_out).groupBy(*FEATURES, "label")
+    vectors = (candidates.where(~held_out & F.col("label").isNotNull()).groupBy(*FEATURES, "label")
                .agg(F.count(F.lit(1)).cast("double").alias("weight"))
                .orderBy(F.desc("weight"), *FEATURES, "label").limit(training_rows))
     vectors = stored(vectors, "pii-vectors")
@@ -171,7 +211,7 @@ def accepted_proposals(candidates: DataFrame, precision: float = PRECISION,
         assemble.transform(vectors))
     scored = (trees.transform(assemble.transform(candidates))
               .withColumn("score", F.round(vector_to_array("probability")[1], 3)))
-    curve = (scored.where(held_out).groupBy("score")
+    curve = (scored.where(held_out & (F.col("derived") | (F.col("label") == 0))).groupBy("score")
              .agg(F.count(F.lit(1)).alias("n"), F.sum("label").alias("right"))
              .orderBy(F.desc("score")).collect())  # at most 1001 rows
     threshold, seen, right = None, 0, 0.0
@@ -181,7 +221,7 @@ def accepted_proposals(candidates: DataFrame, precision: float = PRECISION,
             threshold = row["score"]
     if threshold is None:
         return None
-    return (scored.where((F.col("score") >= threshold) & ~F.col("known"))
+    return (scored.where((F.col("score") >= threshold) & F.col("label").isNull())
             .select("doc_id", F.col("kind_no").cast("int").alias("kind_no"), "start", "end"))
 
 
