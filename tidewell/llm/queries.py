@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewell.llm import (decontamination, language, lines, mixing, mixture_scores,
-                          near_duplicates, privacy, quality, repeated_passages, toxicity, warc)
+from tidewell.llm import (decontamination, language, lines, manifest, mixing, mixture_scores,
+                          near_duplicates, privacy, quality, repeated_passages, shards, spelling,
+                          toxicity, warc)
+from tidewell.llm.decontamination import LOWER, UPPER
 from tidewell.llm.storage import scratch_path
 
 # Parts of the training mix: mostly good text, little of the rest.
@@ -88,3 +90,33 @@ def document_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Group of every document whose 3-word shingles overlap by 90 percent or more."""
     return near_duplicates.near_duplicate_groups(_table(spark, folder, "documents"),
                                                  size=3, percent=90)
+
+
+def dataset_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Digest tree over all documents, tried on a fifth of them with lower-cased texts."""
+    docs = _table(spark, folder, "documents")
+    fields = ["doc_id", "source", "lang", "n_chars"]
+    tampered = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    lowered = F.when(tampered, F.translate("text", UPPER, LOWER)).otherwise(F.col("text"))
+    leaves = docs.select("doc_id", "source", manifest.leaf_digest(*fields, "text").alias("leaf"),
+                         manifest.leaf_digest(*fields, lowered).alias("seen"))
+    return (manifest.manifest(leaves, "source", ["doc_id"])
+            .withColumn("folded_root", manifest.folded("seen"))
+            .select("doc_id", "leaf", "subroot", "root",
+                    manifest.proof_digest().alias("proof_sha256"), "folded_root",
+                    (F.col("folded_root") == F.col("root")).alias("verified")))
+
+
+def spelling_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Words that differ by one letter, with spelling errors planted in one of 97 words."""
+    return spelling.spelling_variants(_table(spark, folder, "documents"), drop_every=97)
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Eight shards of nearly equal bytes, equal texts together."""
+    records = _table(spark, folder, "documents").select(
+        "doc_id", shards.text_size().alias("size"),
+        F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"), F.xxhash64("text").alias("key"))
+    return shards.assign_shards(records, F.col("size"), F.col("key")).select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"))
