@@ -35,7 +35,6 @@ LEAST_COUNT = 3
 SAMPLE = 200_000
 BLOCK_LETTERS = 80_000  # letters in a block of words: about 8,000 words of ten letters
 LEAF_PAIRS = 1 << 16
-TEXT_BYTES = 16_000_000
 
 _LETTER = np.zeros(256, dtype=bool)
 _LETTER[65:91] = _LETTER[97:123] = True
@@ -110,7 +109,7 @@ def count_words(docs: DataFrame, least_letters: int = LEAST_LETTERS,
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys = [str(k) for k in batch.column(0).to_pylist()]
-            for first, end, data, offsets in chunks(batch.column(1), TEXT_BYTES):
+            for first, end, data, offsets in chunks(batch.column(1)):
                 found = _count_runs(keys[first:end], data, offsets, drop_every, least_letters)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(found.keys(), pa.string()), pa.array(found.values(), pa.int64())],
