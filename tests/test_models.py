@@ -28,7 +28,7 @@ def test_census_mix_and_sum_check(spark):
              "level_of_care": loc} for i, loc in enumerate([" routine", "ROUTINE", "OTHER"])]
     rows.append({"census_id": "C9", "census_date": D(2024, 1, 1), "facility_id": None,
                  "level_of_care": "GIP"})
-    mix = im.census_facility_mix(raw(spark, "raw_census", rows))
+    mix = im.census_facility_mix(im.census_latest(raw(spark, "raw_census", rows)))
     got = {r.census_id: r for r in mix.collect()}
     assert got["C0"].facility_daily_census == 3 and got["C0"].facility_routine_count == 2
     assert got["C0"].facility_routine_pct == Decimal("0.67")

@@ -115,6 +115,13 @@ def test_high_water_mark_and_new_column(spark):
     assert incremental_load(delta, fresh, "k").count() == 3
 
 
+def test_an_empty_first_load_keeps_its_columns(spark):
+    path = TableStore.fresh(spark, "test_empty").path("marts", "f")
+    rows = spark.createDataFrame([("a", T(2024, 1, 1))], "k string, _loaded_at timestamp_ntz")
+    assert incremental_load(rows.where("false"), path, "k").columns == rows.columns
+    assert incremental_load(rows, path, "k").count() == 1
+
+
 def test_failed_write_leaves_previous_snapshot(spark):
     store = TableStore.fresh(spark, "test_atomic")
     path = store.path("marts", "f")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tidewell.operators.merge import incremental_load
 from tidewell.plans.warehouse import INTERMEDIATE, Warehouse
-from tidewell.sources.tables import compact_table, table_writes
+from tidewell.sources import tables
 from tidewell.streaming import stream_fact, stream_patient_history
 from tidewell.sources.schemas import RAW_SCHEMAS, raw_columns
 
@@ -92,29 +92,93 @@ def test_rows_without_a_time_are_loaded_on_later_runs(spark):
     assert {r.k for r in out.collect()} == {"a", "b"}
 
 
-def _written_rows(spark, path):
-    return [(w.kind, spark.read.parquet(w.path).count()) for w in table_writes(spark, path)]
+def _months(spark, path):
+    """Files of each month's partition of the stored table."""
+    found = {}
+    for row in spark.read.parquet(tables.newest_copy(spark, path)).select(
+            tables.PART, F.input_file_name().alias("file")).distinct().collect():
+        found.setdefault(row[0], set()).add(row[1])
+    return found
 
 
-def test_loads_and_streams_write_only_what_they_bring(spark):
-    wh = Warehouse.fresh(spark, "test_deltas")
+def test_loads_and_streams_rewrite_only_the_months_of_their_keys(spark):
+    wh = Warehouse.fresh(spark, "test_months")
     path = wh.store.path("marts", "fact_census")
-    first = [_row(f"C{i}") for i in range(20)]
-    wh.load_fact("fact_census", {"raw_census": _census(spark, first)})
+    old = [_row(f"C{i}", _loaded_at=T(2023, 1 + i % 3, 1)) for i in range(20)]
+    wh.load_fact("fact_census", {"raw_census": _census(spark, old)})
+    before = _months(spark, path)
     late = T(2024, 2, 1)
-    second = _row("C1", level_of_care="GIP") | {"modified_date": late, "_loaded_at": late}
-    wh.load_fact("fact_census", {"raw_census": _census(spark, [*first[2:], second])})
+    changed = _row("C1", level_of_care="GIP") | {"modified_date": late, "_loaded_at": late}
+    raws = {"raw_census": _census(spark, [*old, changed, _row("C20", _loaded_at=late)])}
+    wh.load_fact("fact_census", raws)
+    after = _months(spark, path)
+    assert set(before) == {202301, 202302, 202303} and set(after) == {*before, 202402}
+    assert [m for m in before if before[m] != after[m]] == [202302]
+    wh.load_fact("fact_census", raws)
+    assert _months(spark, path) == after
+
     folder = wh.store.path("landing", "raw_census")
     newest = _row("C1", level_of_care="RESPITE") | {"modified_date": T(2024, 3, 1)}
     _census(spark, [newest, _row("C30")]).coalesce(1).write.parquet(folder)
     out = stream_fact(wh, "fact_census", "raw_census", folder)
-    assert _written_rows(spark, path) == [("v", 20), ("d", 1), ("d", 2)]
     rows = {r.census_id: r.level_of_care for r in out.collect()}
-    assert len(rows) == out.count() == 21 and rows["C1"] == "RESPITE" and rows["C2"] is None
+    assert len(rows) == out.count() == 22 and rows["C1"] == "RESPITE" and rows["C2"] is None
+    assert [m for m in after if after[m] != _months(spark, path)[m]] == [202302]
+
+
+def test_an_interrupted_load_is_ended_by_the_next(spark, monkeypatch):
+    path = Warehouse.fresh(spark, "test_interrupted").store.path("marts", "t")
+    schema = "k string, _loaded_at timestamp_ntz"
+    first = spark.createDataFrame([("a", T(2024, 1, 1)), ("b", T(2024, 2, 1))], schema)
+    incremental_load(first, path, "k")
+    more = spark.createDataFrame([("c", T(2024, 1, 5)), ("a", T(2024, 3, 1)), ("d", T(2024, 4, 1))],
+                                 schema)
+
+    def stop(spark, aside, copy):
+        """Moves in the last month only, as if the session had died after it."""
+        part = spark.read.parquet(aside).where(F.col(tables.PART) == 202404)
+        tables._write(part, copy, "overwrite")
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patched:
+        patched.setattr(tables, "_move", stop)
+        try:
+            incremental_load(more, path, "k")
+        except KeyboardInterrupt:
+            pass
+    assert {r.k for r in tables.read_table(spark, path).collect()} == {"a", "b", "d"}
+    out = {r.k: r._loaded_at for r in incremental_load(more, path, "k").collect()}
+    assert out == {"a": T(2024, 3, 1), "b": T(2024, 2, 1), "d": T(2024, 4, 1)}
+    again = spark.createDataFrame([("a", T(2024, 5, 1))], schema)
+    incremental_load(again, path, "k")
+    assert {r.k: r._loaded_at for r in incremental_load(more, path, "k").collect()} == {
+        **out, "a": T(2024, 5, 1)}
+
+
+def test_a_history_stream_continues_a_batch_load_with_its_rows_only(spark):
+    wh = Warehouse.fresh(spark, "test_history_backfill")
+    cols = raw_columns("raw_patients")
 
-    compact_table(spark, path)
-    assert _written_rows(spark, path)[-1] == ("v", 21)
-    assert {r.census_id: r.level_of_care for r in wh.fact("fact_census").collect()} == rows
+    def patients(*rows):
+        return spark.createDataFrame([tuple(r.get(c) for c in cols) for r in rows],
+                                     RAW_SCHEMAS["raw_patients"])
+
+    def version(patient, month):
+        return {"patient_id": patient, "status": str(month), "modified_date": T(2024, month, 1),
+                "_loaded_at": T(2024, month, 2), "_row_hash": str(month)}
+
+    raws = {"raw_patients": patients(version("P1", 1), version("P2", 1))}
+    wh.build_dim("dim_patients", raws)
+    folder = wh.store.path("landing", "raw_patients")
+    patients(version("P1", 2)).write.parquet(folder)
+    try:
+        stream_patient_history(wh, folder)
+        raise AssertionError("started without the versions of the stored history")
+    except ValueError:
+        pass
+    out = stream_patient_history(wh, folder, backfill=raws["raw_patients"]).collect()
+    assert sorted((r.patient_id, r.version_number, r.status) for r in out) == [
+        ("P1", 1, "2"), ("P1", 2, "1"), ("P2", 1, "1")]
 
 
 def test_full_refresh_recovers_rows_below_the_mark(spark):

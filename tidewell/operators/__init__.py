@@ -8,7 +8,6 @@ from tidewell.operators.joins import (
     keys_not_in,
 )
 from tidewell.operators.merge import (
-    append_new_columns,
     high_watermark_filter,
     incremental_load,
     merge_upsert,
@@ -29,7 +28,6 @@ from tidewell.operators.versions import (
 )
 
 __all__ = [
-    "append_new_columns",
     "attach_group_metrics",
     "category_mix",
     "check_accepted_values",

@@ -2,19 +2,22 @@
 
 A fact is loaded by merging only the rows that landed after the newest
 ``_loaded_at`` already stored (the high-water mark): rows with a key already
-in the table replace it, new keys are inserted, nothing is deleted. Only the merged
-rows are written, as a delta of the table, so a small load stays small and a
-failed run leaves the previous table in place.
+in the table replace it, new keys are inserted, nothing is deleted.
+
+Tables are partitioned by the month in which a key first landed. A key never changes its
+partition, so a load rewrites just the months of the keys that it brings.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DatetimeType
 
-from tidewell.sources.tables import read_table, write_delta, write_table
+from tidewell.sources.tables import (PART, finish_replacement, read_table, replace_partitions,
+                                     write_table)
 
 
 def high_watermark_filter(df: DataFrame, target: DataFrame | None,
@@ -57,9 +60,32 @@ def merge_upsert(target: DataFrame, delta: DataFrame, key: str) -> DataFrame:
     return kept.unionByName(delta, allowMissingColumns=True)
 
 
-def append_new_columns(target: DataFrame, delta: DataFrame, key: str) -> DataFrame:
-    """Upsert in which the delta may bring columns the target lacks (see ``merge_upsert``)."""
-    return merge_upsert(target, delta, key)
+def landing_month(df: DataFrame, ts: str) -> Column:
+    """Partition of a new key: year and month of ``ts`` as one number, 0 without a time."""
+    if not isinstance(df.schema[ts].dataType, DatetimeType):
+        return F.lit(0)
+    return F.coalesce(F.year(ts) * 100 + F.month(ts), F.lit(0))
+
+
+def merge_into(delta: DataFrame, target_path: str, key: str, ts: str = "_loaded_at") -> None:
+    """Upsert ``delta`` into the stored table, rewriting only the partitions of its keys.
+
+    Repeating a merge changes nothing, except that rows without a key are inserted again. A
+    column that the table lacks is added to all of it, which writes the table anew.
+    """
+    target = read_table(delta.sparkSession, target_path, with_part=True)
+    rows = carry_columns(target, delta, key)
+    rows = rows.withColumn(PART, F.coalesce(PART, landing_month(rows, ts))).persist()
+    try:
+        if set(rows.columns) - set(target.columns):
+            write_table(merge_upsert(target, rows, key), target_path)
+            return
+        parts = [r[0] for r in rows.select(PART).distinct().collect()]  # months, not rows
+        if parts:
+            replace_partitions(merge_upsert(target.where(F.col(PART).isin(parts)), rows, key),
+                               target_path)
+    finally:
+        rows.unpersist()
 
 
 def incremental_load(delta: DataFrame, target_path: str, key: str, ts: str = "_loaded_at",
@@ -67,18 +93,18 @@ def incremental_load(delta: DataFrame, target_path: str, key: str, ts: str = "_l
                      ) -> DataFrame:
     """Load ``delta`` into the table at ``target_path`` and return the stored result.
 
-    The first run (no committed table) or ``full_refresh`` writes every row.
-    Later runs keep the rows above the stored high-water mark and write just
-    those; they replace stored rows with the same ``key``. ``columns`` fixes the
-    column order of the result (columns neither side has are skipped).
+    The first run (no stored table) or ``full_refresh`` writes every row. Later runs keep
+    the rows above the stored high-water mark; they replace stored rows with the same
+    ``key``. ``columns`` fixes the column order of the result (columns neither side has are
+    skipped).
     """
     spark = delta.sparkSession
+    finish_replacement(spark, target_path)
     target = None if full_refresh else read_table(spark, target_path)
     if target is None:
-        write_table(delta, target_path)
+        write_table(delta.withColumn(PART, landing_month(delta, ts)), target_path)
     else:
-        fresh = high_watermark_filter(delta, target, ts)
-        write_delta(carry_columns(target, fresh, key), target_path, key)
+        merge_into(high_watermark_filter(delta, target, ts), target_path, key, ts)
     return in_order(read_table(spark, target_path), columns)
 
 

@@ -21,6 +21,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,7 +33,7 @@ from tidewell.operators.merge import incremental_load
 from tidewell.operators.quality import key_check_counts
 from tidewell.operators.versions import latest_per_key
 from tidewell.plans.settings import ts_literal
-from tidewell.sources.tables import TableStore
+from tidewell.sources.tables import TableStore, read_table, side_by_side, write_table
 
 # Change-stamp column names, in order of preference.
 TIME_COLUMN_NAMES = ("modified_date", "updated_at", "modified_at", "update_date",
@@ -164,7 +165,8 @@ def auto_mart(deduplicated: DataFrame, plan: AutoPlan, target_path: str, run_ts)
     rows = deduplicated.select(hash_key(plan.key).alias(plan.pk), *deduplicated.columns,
                                ts_literal(run_ts).alias("_updated_at"))
     if plan.kind == "dim":
-        return incremental_load(rows, target_path, plan.key, full_refresh=True)
+        write_table(rows, target_path)
+        return read_table(rows.sparkSession, target_path)
     mark = plan.time_column or plan.key
     return incremental_load(rows, target_path, plan.key, mark)
 
@@ -198,24 +200,23 @@ def auto_pipeline(tables: Mapping[str, DataFrame], store: TableStore, run_ts,
     key checks of every layer.
     """
     overrides = overrides or {}
-    summaries, checks, plans = [], [], {}
-    for table, df in tables.items():
-        plan = plan_table(table, df, **overrides.get(table, {}))
-        plans[table] = plan
-        staged = auto_stage(df, plan)
+    plans = {t: plan_table(t, df, **overrides.get(t, {})) for t, df in tables.items()}
+
+    def build(table: str) -> dict[str, DataFrame]:
+        plan = plans[table]
+        staged = auto_stage(tables[table], plan)
         staged.createOrReplaceTempView(plan.model_names["staging"])
         dedup = store.write(auto_deduplicate(staged, plan), "int",
                             plan.model_names["intermediate"])
         mart = auto_mart(dedup, plan, store.path("marts", plan.model_names["mart"]), run_ts)
-        layers = {"staging": staged, "intermediate": dedup, "mart": mart}
-        for layer, frame in layers.items():
-            summaries.append(frame.agg(F.count(F.lit(1)).alias("row_count")).select(
-                F.lit(table).alias("table_name"), F.lit(layer).alias("layer"),
-                F.lit(plan.model_names[layer]).alias("model_name"), "row_count"))
-        checks.append(auto_key_checks(layers, plan))
-    summary, check_rows = summaries[0], checks[0]
-    for s in summaries[1:]:
-        summary = summary.unionByName(s)
-    for c in checks[1:]:
-        check_rows = check_rows.unionByName(c)
+        return {"staging": staged, "intermediate": dedup, "mart": mart}
+
+    built = side_by_side({t: partial(build, t) for t in tables})
+    summary = reduce(DataFrame.unionByName, [
+        frame.agg(F.count(F.lit(1)).alias("row_count")).select(
+            F.lit(table).alias("table_name"), F.lit(layer).alias("layer"),
+            F.lit(plans[table].model_names[layer]).alias("model_name"), "row_count")
+        for table, layers in built.items() for layer, frame in layers.items()])
+    check_rows = reduce(DataFrame.unionByName,
+                        [auto_key_checks(layers, plans[table]) for table, layers in built.items()])
     return AutoBuild(summary, check_rows, plans)

@@ -285,15 +285,14 @@ def census_latest(stg_census: DataFrame) -> DataFrame:
         "attending_physician_npi", "primary_nurse_id", "status", "_loaded_at", "_row_hash")
 
 
-def census_facility_mix(stg_census: DataFrame) -> DataFrame:
-    """Each census row's latest version with its facility-day totals and level mix.
+def census_facility_mix(census: DataFrame) -> DataFrame:
+    """Each row of ``census_latest`` with its facility-day totals and level mix.
 
     Per ``census_date`` and ``facility_id``: rows in total (patient-days, any
     status) and, for each level of care, the rows at exactly that staged level
     and their share of the total. Other or NULL levels count only in the
     total; rows missing the date or the facility get NULL metrics.
     """
-    census = census_latest(stg_census)
     aggs, shares = category_mix("level_of_care", LEVELS_OF_CARE, "facility_daily_census",
                                 "facility_{}_count", "facility_{}_pct")
     out = attach_group_metrics(census, ["census_date", "facility_id"], aggs, shares)

@@ -190,7 +190,7 @@ def intermediate_declared_checks(spark: SparkSession, raw_dir: str,
     """
     wh = _wh(spark, "intermediate_checks", DEFAULT_AS_OF, DEFAULT_RUN_TS)
     st = Warehouse.staged(read_raws(spark, raw_dir))
-    ints = {name: wh.write_intermediate(m, st) for name, m in INTERMEDIATE.items()}
+    ints = wh.write_intermediates(st)
     return ck.declared_counts({**ints, **(further or {})},
                               ck.INTERMEDIATE_RULES | ck.OPTIONAL_RULES).unionByName(
         ck.accepted_value_counts(ints))
@@ -268,6 +268,17 @@ def warehouse_full_build(spark: SparkSession, raw_dir: str, as_of=DEFAULT_AS_OF,
     return wh.full_build(read_raws(spark, raw_dir))
 
 
+def continue_warehouse(spark: SparkSession, raw_dir: str, folder: str, full_refresh: bool = False,
+                       as_of=DEFAULT_AS_OF, run_ts=DEFAULT_RUN_TS) -> DataFrame:
+    """Build the warehouse in ``folder``, or continue the one there; report changes per mart.
+
+    Facts merge what landed since the last run, dimensions are replaced. ``full_refresh``
+    loads every fact anew.
+    """
+    wh = Warehouse(TableStore(spark, folder), as_of=as_of, run_ts=run_ts)
+    return wh.next_load(read_raws(spark, raw_dir), full_refresh)
+
+
 def warehouse_check_suite(spark: SparkSession, raw_dir: str,
                           further: Mapping[str, DataFrame] | None = None) -> DataFrame:
     """Every declared and hand-written check over all layers after a full build.

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +20,8 @@ from tidewell.plans import marts
 from tidewell.plans.settings import DEFAULT_AS_OF, DEFAULT_RUN_TS
 from tidewell.plans.staging import stage
 from tidewell.sources.readers import read_raw
-from tidewell.sources.tables import TableStore, materialize_view
+from tidewell.sources.schemas import RAW_KEYS
+from tidewell.sources.tables import TableStore, materialize_view, side_by_side
 
 # Raw tables a full build reads.
 RAW_TABLES = (
@@ -63,7 +65,8 @@ INTERMEDIATE: dict[str, Model] = {m.name: m for m in [
     Model("int_billing_deduplicated", ("raw_billing_claims", "raw_episodes"),
           lambda s, w: im.billing_enriched(s["raw_billing_claims"], s["raw_episodes"])),
     Model("int_census_deduplicated", ("raw_census",),
-          lambda s, w: im.census_facility_mix(s["raw_census"])),
+          lambda s, w: im.census_facility_mix(w.store.write(
+              im.census_latest(s["raw_census"]), "int", "int_census_latest"))),
     Model("int_budget_deduplicated", ("raw_budget",),
           lambda s, w: im.budget_targets(s["raw_budget"])),
     Model("int_budget_unpivoted", ("raw_budget",),
@@ -90,6 +93,11 @@ FACT_INPUTS: dict[str, Model] = {
     "fact_budget": INTERMEDIATE["int_budget_deduplicated"],
 }
 
+# Raw table behind each mart table with a key, and that key.
+MART_SOURCES = {"dim_patients": "raw_patients", "dim_facilities": "raw_facilities",
+                "dim_staff": "raw_staff", **{f: FACT_INPUTS[f].reads[0] for f in marts.FACTS}}
+MART_KEYS = {name: RAW_KEYS[table] for name, table in MART_SOURCES.items()}
+
 
 @dataclass
 class Warehouse:
@@ -124,6 +132,11 @@ class Warehouse:
         self.written.append(("intermediate", model.name))
         return self.store.write(model.build(staged, self), "int", model.name)
 
+    def write_intermediates(self, staged: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+        """Write every intermediate table."""
+        return side_by_side({name: partial(self.write_intermediate, model, staged)
+                             for name, model in INTERMEDIATE.items()})
+
     # -- marts -----------------------------------------------------------
     def load_fact(self, fact: str, raws: Mapping[str, DataFrame],
                   full_refresh: bool = False) -> DataFrame:
@@ -166,23 +179,21 @@ class Warehouse:
         return self.store.write(out, "marts", dim)
 
     # -- everything ------------------------------------------------------
-    def full_build(self, raws: Mapping[str, DataFrame]) -> DataFrame:
+    def full_build(self, raws: Mapping[str, DataFrame], full_refresh: bool = False) -> DataFrame:
         """Write every intermediate table, dimension and fact in dependency order.
 
+        Facts that are stored already are continued, or loaded anew with ``full_refresh``.
         Returns one row per table written: layer, name and row count.
         """
         staged = self.staged(raws, publish=True)
-        ints = {name: self.write_intermediate(model, staged)
-                for name, model in INTERMEDIATE.items()}
-        self.written.append(("mart", "dim_date"))
-        self.store.write(marts.dim_date(self.spark), "marts", "dim_date")
-        for dim, src, fn in (("dim_patients", "int_patients_deduplicated", marts.dim_patients),
-                             ("dim_facilities", "int_facilities_deduplicated",
-                              marts.dim_facilities),
-                             ("dim_staff", "int_staff_deduplicated", marts.dim_staff)):
-            self.written.append(("mart", dim))
-            self.store.write(fn(ints[src], self.run_ts), "marts", dim)
-        sources = {
+        self.written.clear()
+        ints = self.write_intermediates(staged)
+        dims = {"dim_date": marts.dim_date(self.spark),
+                "dim_patients": marts.dim_patients(ints["int_patients_deduplicated"], self.run_ts),
+                "dim_facilities": marts.dim_facilities(ints["int_facilities_deduplicated"],
+                                                       self.run_ts),
+                "dim_staff": marts.dim_staff(ints["int_staff_deduplicated"], self.run_ts)}
+        facts = {
             "fact_admissions": ints["int_admissions_deduplicated"],
             "fact_discharges": ints["int_discharges_deduplicated"],
             "fact_referrals": ints["int_referrals_deduplicated"],
@@ -193,10 +204,38 @@ class Warehouse:
             "fact_census": ints["int_census_deduplicated"],
             "fact_budget": ints["int_budget_deduplicated"],
         }
-        for fact, src in sources.items():
-            self.merge_fact(fact, src)
+        self.written += [("mart", dim) for dim in dims]
+        side_by_side({f: partial(self.merge_fact, f, rows, full_refresh) for f, rows in facts.items()}
+                     | {d: partial(self.store.write, rows, "marts", d) for d, rows in dims.items()})
         return self.summary()
 
+    def next_load(self, raws: Mapping[str, DataFrame], full_refresh: bool = False) -> DataFrame:
+        """Continue the warehouse with all rows landed so far, and report what changed.
+
+        Returns per mart table its rows before, the keys inserted, the keys whose latest
+        version is another one now, and the rows after.
+        """
+        def versions(name: str, key: str) -> DataFrame:
+            rows = self.store.read("marts", name)
+            rows = raws[MART_SOURCES[name]].where("false") if rows is None else rows
+            return self.store.write(rows.select(F.col(key).alias("key"), F.col("_loaded_at")
+                                                .alias("was_loaded_at")), "before", name)
+
+        before = side_by_side({name: partial(versions, name, key)
+                               for name, key in MART_KEYS.items()})
+        self.full_build(raws, full_refresh)
+        return reduce(DataFrame.unionByName, [self._changes(name, key, before[name])
+                                              for name, key in MART_KEYS.items()])
+
+    def _changes(self, name: str, key: str, before: DataFrame) -> DataFrame:
+        after = self.table("mart", name).select(F.col(key).alias("key"), "_loaded_at")
+        return (after.join(before, "key", "full")
+                .agg(F.count("was_loaded_at").alias("rows_before"),
+                     F.count_if(F.col("was_loaded_at").isNull()).alias("inserted"),
+                     F.count_if(F.col("was_loaded_at") != F.col("_loaded_at")).alias("updated"),
+                     F.count("_loaded_at").alias("rows_after"))
+                .select(F.lit(name).alias("table_name"), "*"))
+
     def table(self, layer: str, name: str) -> DataFrame:
         folder = "int" if layer == "intermediate" else "marts"
         df = self.fact(name) if name in marts.FACTS else self.store.read(folder, name)

@@ -1,17 +1,13 @@
-"""Parquet table storage: a full base, small deltas, atomic commits.
+"""Parquet tables: whole tables replaced in full, and tables whose partitions are replaced.
 
-Plain Parquet has no transaction log, so a table here is a folder of numbered
-writes. ``v000001`` is a base that holds the whole table; ``d000002`` is a delta
-that holds only the rows a later load brought. A write becomes visible when
-Spark's output committer has written its ``_SUCCESS`` marker. A run that dies
-midway leaves an uncommitted folder that readers ignore, so the previous table
-stays whole and readable. One writer per table is assumed.
+A table is a folder of numbered copies, of which readers take the newest that Spark's
+committer has marked as complete. A run that dies midway leaves the previous copy readable.
+Copies before the newest are never read again; removing them is left to the owner.
 
-Readers take the newest base and the deltas after it. For each key, the rows of
-the newest delta that has it replace all earlier ones. A load thus writes as much
-as it brings, whatever the size of the table. ``compact_table`` folds the deltas
-into a new base. Folders before the newest base are never read again; removing
-them is left to the owner of the storage.
+A table that loads add to is partitioned by a whole number, ``PART``. A load replaces the
+partitions it touches, with Spark's dynamic partition overwrite. Spark moves the new files in
+one partition after another, so the rows are stored beside the table first. If the move is
+interrupted, the next load ends it from there. One writer per table is assumed.
 
 All paths go through Hadoop's ``FileSystem`` API, so the same code works on a
 local disk, HDFS or an object store shared by the cluster.
@@ -22,25 +18,17 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
-from typing import NamedTuple
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_BASE, _DELTA = "v", "d"
-_SUCCESS = "_SUCCESS"
-_LOAD = "_delta_number"
-_KEY_MARK = "table_key"  # column metadata that tells readers a delta's key
-
-
-class Write(NamedTuple):
-    """One numbered folder of a table."""
-
-    number: int
-    kind: str
-    label: str
-    path: str
-    committed: bool
+T = TypeVar("T")
+PART = "_part"
+_DONE = "_MOVED"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -49,83 +37,90 @@ def _fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
-def table_writes(spark: SparkSession, path: str) -> list[Write]:
-    """Every base and delta folder under ``path``, oldest first."""
+def _exists(spark: SparkSession, path: str) -> bool:
+    fs, jpath = _fs(spark, path)
+    return fs.exists(jpath)
+
+
+def _folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders directly under ``path``, in order."""
     fs, jpath = _fs(spark, path)
     if not fs.exists(jpath):
         return []
-    found = []
-    for status in fs.listStatus(jpath):
-        folder = status.getPath()
-        name, _, label = folder.getName().partition("-")
-        if status.isDirectory() and name[:1] in (_BASE, _DELTA) and name[1:].isdigit():
-            marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder, _SUCCESS)
-            found.append(Write(int(name[1:]), name[0], label, f"{path.rstrip('/')}/{folder.getName()}",
-                               fs.exists(marker)))
-    return sorted(found)
-
-
-def has_snapshot(spark: SparkSession, path: str, label: str) -> bool:
-    """Whether a committed write carries ``label``."""
-    return any(w.committed and w.label == label for w in table_writes(spark, path))
-
-
-def read_table(spark: SparkSession, path: str) -> DataFrame | None:
-    """The committed table at ``path``, or None. Columns that deltas added come last."""
-    writes = [w for w in table_writes(spark, path) if w.committed]
-    bases = [i for i, w in enumerate(writes) if w.kind == _BASE]
-    if not bases:
-        return None
-    base = spark.read.parquet(writes[bases[-1]].path)
-    deltas = [w.path for w in writes[bases[-1] + 1:]]
-    if not deltas:
-        return base
-    changes = spark.read.option("mergeSchema", "true").parquet(*deltas)
-    key = next(f.name for f in changes.schema if f.metadata.get(_KEY_MARK))
-    newest = changes.groupBy(F.col(key).alias("_changed")).agg(F.max(_LOAD).alias("_newest"))
-    kept = base.join(newest, base[key] == newest["_changed"], "left_anti")
-    if len(deltas) > 1:
-        changes = changes.join(newest, (changes[key] == newest["_changed"])
-                               & (changes[_LOAD] < newest["_newest"]), "left_anti")
-    return kept.unionByName(changes.drop(_LOAD), allowMissingColumns=True)
-
-
-def _next_folder(spark: SparkSession, path: str, kind: str, label: str) -> tuple[int, str]:
-    writes = table_writes(spark, path)
-    number = writes[-1].number + 1 if writes else 1
-    suffix = f"-{label}" if label else ""
-    return number, f"{path.rstrip('/')}/{kind}{number:06d}{suffix}"
-
-
-def write_table(df: DataFrame, path: str, label: str = "",
-                partition_by: list[str] | None = None) -> str:
-    """Write ``df`` as the whole table at ``path`` and return the new folder.
-
-    ``label`` names what the write applied, for example one micro-batch of a
-    stream, so that a replay can tell with ``has_snapshot`` that it is done.
-    """
-    _, target = _next_folder(df.sparkSession, path, _BASE, label)
-    writer = df.write
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(target)
-    return target
+    return sorted(s.getPath().getName() for s in fs.listStatus(jpath) if s.isDirectory())
 
 
-def write_delta(df: DataFrame, path: str, key: str, label: str = "") -> str:
-    """Add ``df`` to the table at ``path``: its rows replace those with the same ``key``.
+def _copies(spark: SparkSession, path: str) -> list[str]:
+    return [name for name in _folders(spark, path) if name[:1] == "v" and name[1:].isdigit()]
 
-    Only ``df`` is written. Rows without a key replace nothing and are added.
-    """
-    number, target = _next_folder(df.sparkSession, path, _DELTA, label)
-    marked = df.withMetadata(key, {_KEY_MARK: True})
-    marked.withColumn(_LOAD, F.lit(number).cast("long")).write.parquet(target)
-    return target
 
+def newest_copy(spark: SparkSession, path: str) -> str | None:
+    """Folder of the table's newest complete copy."""
+    complete = (f"{path}/{name}" for name in reversed(_copies(spark, path))
+                if _exists(spark, f"{path}/{name}/_SUCCESS"))
+    return next(complete, None)
 
-def compact_table(spark: SparkSession, path: str) -> str:
-    """Fold the deltas of the table at ``path`` into a new base, which later reads start from."""
-    return write_table(read_table(spark, path), path)
+
+def read_table(spark: SparkSession, path: str, with_part: bool = False) -> DataFrame | None:
+    """The table at ``path``, or None; ``with_part`` keeps the partition column."""
+    copy = newest_copy(spark, path)
+    if copy is None:
+        return None
+    table = spark.read.parquet(copy)
+    return table if with_part else table.drop(PART)
+
+
+def write_table(df: DataFrame, path: str) -> None:
+    """Write ``df`` as the whole table at ``path``, partitioned if it has the column ``PART``."""
+    copies = _copies(df.sparkSession, path)
+    copy = f"{path}/v{int(copies[-1][1:]) + 1 if copies else 1:06d}"
+    _write(df, copy, "errorifexists")
+    if PART in df.columns and not _folders(df.sparkSession, copy):  # keep an empty table's columns
+        df.drop(PART).limit(0).write.parquet(f"{copy}/{PART}=0")
+
+
+def _write(df: DataFrame, target: str, mode: str) -> None:
+    if PART not in df.columns:
+        df.write.mode(mode).parquet(target)
+        return
+    # Adaptive execution splits large partitions over tasks and joins small ones.
+    (df.hint("rebalance", F.col(PART)).write.mode(mode).partitionBy(PART)
+     .option("partitionOverwriteMode", "dynamic").parquet(target))
+
+
+def replace_partitions(df: DataFrame, path: str) -> None:
+    """Replace those partitions of the table at ``path`` that ``df`` has rows in."""
+    spark = df.sparkSession
+    copy = newest_copy(spark, path)
+    aside = f"{path}/next/{copy.rsplit('/', 1)[1]}-{uuid.uuid4().hex[:12]}"
+    _write(df, aside, "errorifexists")
+    _move(spark, aside, copy)
+    fs, jpath = _fs(spark, aside)
+    fs.delete(jpath, True)  # written above
+
+
+def _move(spark: SparkSession, aside: str, copy: str) -> None:
+    _write(spark.read.parquet(aside), copy, "overwrite")
+    fs, done = _fs(spark, f"{aside}/{_DONE}")
+    fs.create(done, True).close()
+
+
+def finish_replacement(spark: SparkSession, path: str) -> None:
+    """End a replacement that was interrupted while Spark moved its partitions in."""
+    copy = newest_copy(spark, path)
+    for name in _folders(spark, f"{path}/next"):
+        aside = f"{path}/next/{name}"
+        if (copy and copy.endswith(f"/{name.split('-')[0]}") and _exists(spark, f"{aside}/_SUCCESS")
+                and not _exists(spark, f"{aside}/{_DONE}")):
+            _move(spark, aside, copy)
+
+
+def side_by_side(tasks: Mapping[str, Callable[[], T]], at_once: int = 8) -> dict[str, T]:
+    """Run tasks that write tables of their own at once: small ones don't wait for each other."""
+    with ThreadPoolExecutor(at_once) as pool:
+        running = {name: pool.submit(inheritable_thread_target(task))
+                   for name, task in tasks.items()}
+        return {name: task.result() for name, task in running.items()}
 
 
 def materialize_view(df: DataFrame, name: str) -> DataFrame:

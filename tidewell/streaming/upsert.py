@@ -7,24 +7,24 @@ older version never replaces a newer one and exact repeats collapse; each
 micro-batch emits only the keys it changed. ``foreachBatch`` turns those rows
 into fact rows and merges them into the stored table by key.
 
-Every micro-batch writes just the keys it changed, as a delta of the table that
-streams and batch loads share. The delta is labelled with the stream and the
-batch, so a batch that is replayed after a failure is applied once, and the checkpoint (source offsets and state) makes a restart skip and
-repeat nothing.
+A micro-batch rewrites only the partitions of the keys it changed. A batch that is replayed
+after a failure merges the same rows once more, which changes nothing, and the checkpoint
+(source offsets and state) makes a restart skip and repeat nothing.
 """
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewell.operators.merge import carry_columns
-from tidewell.sources.tables import has_snapshot, read_table, write_delta, write_table
+from tidewell.operators.merge import landing_month, merge_into
+from tidewell.sources.tables import (PART, finish_replacement, read_table, replace_partitions,
+                                     write_table)
 
 VERSION_FIELDS = ("modified_date", "_loaded_at", "_row_hash")
+HISTORY_PARTS = 16
 
 
 def _read_stream(spark: SparkSession, source: str, schema: str,
@@ -34,11 +34,6 @@ def _read_stream(spark: SparkSession, source: str, schema: str,
             .parquet(source))
 
 
-def _label(checkpoint: str, batch_id: int) -> str:
-    """Names one micro-batch of the stream that keeps its progress at ``checkpoint``."""
-    return f"{hashlib.sha256(checkpoint.encode()).hexdigest()[:12]}-{batch_id:09d}"
-
-
 def _run(writer, checkpoint: str) -> None:
     query = (writer.option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
@@ -65,15 +60,12 @@ def stream_fact_upsert(spark: SparkSession, source: str, schema: str, key: str,
               .select("_latest.row.*"))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        label = _label(checkpoint, batch_id)
-        if has_snapshot(spark, fact_path, label):
-            return
+        finish_replacement(spark, fact_path)
         rows = to_fact(batch)
-        stored = read_table(spark, fact_path)
-        if stored is None:
-            write_table(rows, fact_path, label)
+        if read_table(spark, fact_path) is None:
+            write_table(rows.withColumn(PART, landing_month(rows, "_loaded_at")), fact_path)
         else:
-            write_delta(carry_columns(stored, rows, key), fact_path, key, label)
+            merge_into(rows, fact_path, key)
 
     _run(latest.writeStream.outputMode("update").foreachBatch(upsert), checkpoint)
     return read_table(spark, fact_path)
@@ -87,32 +79,46 @@ def stream_history_upsert(spark: SparkSession, source: str, schema: str, key: st
     """Maintain a full version history from landed rows.
 
     ``backfill`` holds the raw rows behind a history that was loaded before the
-    stream first ran; they are stored once, so touched keys keep those versions.
+    stream first ran. Such a history is not continued without them, as the versions of
+    touched keys would be lost.
 
-    Each micro-batch appends its raw rows to a versions table (one folder per
-    batch, rewritten if the batch is replayed), then renumbers only the keys
-    it touched: their whole history is rebuilt from every stored version with
-    ``to_history`` and replaces their old rows. A late version therefore
+    Keys are dealt into parts by hash. Each micro-batch appends its raw rows to a versions
+    table (one folder per batch, rewritten if the batch is replayed), then renumbers only the
+    keys it touched: their whole history is rebuilt with ``to_history`` from the stored
+    versions of the touched parts, and replaces their old rows. A late version therefore
     renumbers older ones and closes their intervals.
     """
     raw = _read_stream(spark, source, schema, max_files_per_trigger)
-    if backfill is not None and not has_snapshot(spark, f"{versions_path}/batch=-1", "backfill"):
-        write_table(backfill.select(*raw.columns), f"{versions_path}/batch=-1", "backfill")
+    started = f"{versions_path}/start"
+    if read_table(spark, started) is None:
+        if backfill is None and read_table(spark, history_path) is not None:
+            raise ValueError("pass the raw rows of the stored history as backfill")
+        first = spark.createDataFrame([], schema) if backfill is None else backfill
+        write_table(to_history(first.select(*raw.columns)).withColumn(PART, _part_of(key)),
+                    history_path)
+        write_table(first.select(*raw.columns).withColumn(PART, _part_of(key)), started)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        label = _label(checkpoint, batch_id)
-        if has_snapshot(spark, history_path, label):
-            return
-        batch.write.mode("overwrite").parquet(f"{versions_path}/batch={batch_id:09d}")
-        versions = spark.read.option("recursiveFileLookup", "true").schema(
-            batch.schema).parquet(versions_path).select(*batch.columns)
+        finish_replacement(spark, history_path)
+        (batch.withColumn(PART, _part_of(key)).write.mode("overwrite").partitionBy(PART)
+         .parquet(f"{versions_path}/batches/batch={batch_id:09d}"))
         touched = batch.select(F.col(key).alias("_touched")).distinct()
-        affected = versions.join(touched, versions[key] == touched["_touched"], "left_semi")
-        fresh = to_history(affected)
-        if read_table(spark, history_path) is None:
-            write_table(fresh, history_path, label)
-        else:
-            write_delta(fresh, history_path, key, label)
+        parts = [r[0] for r in batch.select(_part_of(key)).distinct().collect()]
+        versions = (spark.read.schema(f"{schema}, {PART} int, batch int")
+                    .parquet(f"{versions_path}/batches").select(*batch.columns, PART)
+                    .unionByName(read_table(spark, started, with_part=True))
+                    .where(F.col(PART).isin(parts)).drop(PART))
+        fresh = to_history(versions.join(touched, versions[key] == touched["_touched"],
+                                         "left_semi")).withColumn(PART, _part_of(key))
+        stored = read_table(spark, history_path, with_part=True)
+        kept = stored.where(F.col(PART).isin(parts)).join(
+            touched, stored[key] == touched["_touched"], "left_anti")
+        if parts:
+            replace_partitions(kept.unionByName(fresh), history_path)
 
     _run(raw.writeStream.foreachBatch(upsert), checkpoint)
     return read_table(spark, history_path)
+
+
+def _part_of(key: str) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(HISTORY_PARTS)).cast("int")
