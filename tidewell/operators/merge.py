@@ -88,6 +88,15 @@ def merge_into(delta: DataFrame, target_path: str, key: str, ts: str = "_loaded_
         rows.unpersist()
 
 
+def upsert_table(rows: DataFrame, target_path: str, key: str, ts: str = "_loaded_at") -> None:
+    """Merge ``rows`` into the table at ``target_path``, or write them as its first rows."""
+    finish_replacement(rows.sparkSession, target_path)
+    if read_table(rows.sparkSession, target_path) is None:
+        write_table(rows.withColumn(PART, landing_month(rows, ts)), target_path)
+    else:
+        merge_into(rows, target_path, key, ts)
+
+
 def incremental_load(delta: DataFrame, target_path: str, key: str, ts: str = "_loaded_at",
                      columns: Sequence[str] | None = None, full_refresh: bool = False,
                      ) -> DataFrame:

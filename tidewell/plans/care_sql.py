@@ -100,3 +100,28 @@ FROM has a JOIN has b ON a.patient_id = b.patient_id AND a.code < b.code
 JOIN each x ON x.code = a.code JOIN each y ON y.code = b.code
 GROUP BY a.code, b.code
 """
+
+BUILD_FACT_STAFFING = f"""
+WITH staff AS (SELECT * FROM raw_staff QUALIFY row_number() OVER (PARTITION BY staff_id {_NEWEST}),
+visits AS (SELECT * FROM raw_visits QUALIFY row_number() OVER (PARTITION BY visit_id {_NEWEST}),
+budgets AS (SELECT *, make_date(budget_year, budget_month, 1) AS first_day FROM raw_budget
+            QUALIFY row_number() OVER (PARTITION BY budget_id {_NEWEST}),
+done AS (SELECT *, CASE WHEN visit_end_time > visit_start_time THEN
+                   date_diff('minute', visit_start_time, visit_end_time) END AS minutes
+         FROM visits WHERE upper(trim(visit_status, ' ')) = 'COMPLETED'),
+facts AS (
+  SELECT budget_id, facility_id, budget_year, budget_month,
+    (SELECT count(*) FROM staff s WHERE s.facility_id = b.facility_id
+     AND hire_date <= last_day(first_day)
+     AND (termination_date IS NULL OR termination_date > last_day(first_day))) AS staff_employed,
+    (SELECT count(DISTINCT staff_id) FROM done v WHERE v.facility_id = b.facility_id
+     AND date_trunc('month', visit_date) = first_day) AS visiting_staff,
+    (SELECT CAST(coalesce(sum(minutes), 0) AS BIGINT) FROM done v
+     WHERE v.facility_id = b.facility_id
+     AND date_trunc('month', visit_date) = first_day) AS visit_minutes,
+    CASE WHEN fte_budget < 0 THEN 0 ELSE round(fte_budget, 2) END AS fte_budget
+  FROM budgets b)
+SELECT *, CASE WHEN fte_budget > 0 THEN
+            CAST(floor(staff_employed * 100 / fte_budget + 0.5) / 100 AS DECIMAL(18, 2)) END
+          AS fill_rate FROM facts
+"""

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tidewell.functions.numeric import clamp_rounded
 from tidewell.functions.text import clean_code
+from tidewell.operators.linkage import match_records
 from tidewell.operators.timeline import join_as_of, number_events, overlapping_pairs
 from tidewell.operators.versions import latest_per_key
 from tidewell.plans.staging import staged
@@ -95,6 +96,17 @@ def claims_with_patient_as_of_service(spark: SparkSession, raw_dir: str) -> Data
         F.col("claim_payer_type") != F.col("patient_payer_type"), F.lit(False)))
 
 
+PERSON_FIELDS = ("first_name", "last_name", "date_of_birth", "ssn_last_four", "medicare_id",
+                 "phone_primary")
+
+
+def duplicate_patients(registry: DataFrame, other: DataFrame) -> DataFrame:
+    """People in both registries, despite typing errors and missing values."""
+    found = match_records(latest_per_key(registry, "patient_id"), other, "patient_id", PERSON_FIELDS)
+    return found.select(F.col("left_id").alias("patient_id"), F.col("right_id").alias("duplicate_id"),
+                        F.col("probability").alias("match_probability"))
+
+
 def overlapping_staff_visits(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Pairs of completed visits that put one clinician in two places at once."""
     visits = (_latest(spark, raw_dir, "raw_visits")

@@ -9,6 +9,7 @@ seed layer then keeps the newest row per key and adds a change fingerprint.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,11 +18,12 @@ from tidewell.functions.dates import age_calendar_years, boundary_minutes, open_
 from tidewell.functions.keys import hash_key
 from tidewell.functions.text import full_name, true_or_false
 from tidewell.operators.versions import latest_per_key, version_order
+from tidewell.plans.checks import OPTIONAL_RULES, declared_counts
 from tidewell.plans.settings import ts_literal
 from tidewell.plans.staging import stage
 from tidewell.sources.readers import load_csv_seed
 from tidewell.sources.schemas import RAW_KEYS, RAW_SCHEMAS
-from tidewell.sources.tables import TableStore
+from tidewell.sources.tables import TableStore, side_by_side
 
 
 @dataclass(frozen=True)
@@ -218,3 +220,17 @@ def seed_load(spark: SparkSession, path: str, seed: str, store: TableStore, run_
     staged.createOrReplaceTempView("stg_seed_" + SEEDS[seed].twin[len("raw_"):])
     name = "int_seed_" + SEEDS[seed].twin[len("raw_"):] + "_deduplicated"
     return store.write(seed_intermediate(staged, seed, as_of), "seed_data", name)
+
+
+def seed_key_checks(spark: SparkSession, folder: str, store: TableStore, run_ts,
+                    as_of) -> DataFrame:
+    """Load all six seeds from ``<folder>/<seed>`` and count failures of their declared rules."""
+    def load(seed: str, table: str) -> dict[str, DataFrame]:
+        built = seed_load(spark, f"{folder}/{seed}", seed, store, run_ts, as_of)
+        return {f"stg_seed_{table}": spark.table(f"stg_seed_{table}"),
+                f"int_seed_{table}_deduplicated": built}
+
+    loaded = side_by_side({seed: partial(load, seed, spec.twin[len("raw_"):])
+                           for seed, spec in SEEDS.items()})
+    return declared_counts({name: df for tables in loaded.values() for name, df in tables.items()},
+                           OPTIONAL_RULES)

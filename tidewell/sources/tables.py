@@ -149,6 +149,13 @@ def work_root(spark: SparkSession) -> str:
     return root
 
 
+def store_aside(df: DataFrame, label: str) -> DataFrame:
+    """Write a step's rows under the work root and read them back, which cuts their lineage."""
+    path = f"{work_root(df.sparkSession)}/tidewell/steps/{label}-{uuid.uuid4().hex[:12]}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 class TableStore:
     """Tables of one warehouse, laid out as ``<root>/<layer>/<name>``."""
 

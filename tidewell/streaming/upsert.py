@@ -19,7 +19,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewell.operators.merge import landing_month, merge_into
+from tidewell.operators.merge import upsert_table
 from tidewell.sources.tables import (PART, finish_replacement, read_table, replace_partitions,
                                      write_table)
 
@@ -27,14 +27,14 @@ VERSION_FIELDS = ("modified_date", "_loaded_at", "_row_hash")
 HISTORY_PARTS = 16
 
 
-def _read_stream(spark: SparkSession, source: str, schema: str,
+def read_landing(spark: SparkSession, source: str, schema: str,
                  max_files_per_trigger: int) -> DataFrame:
     return (spark.readStream.schema(schema)
             .option("maxFilesPerTrigger", max_files_per_trigger)
             .parquet(source))
 
 
-def _run(writer, checkpoint: str) -> None:
+def run_stream(writer, checkpoint: str) -> None:
     query = (writer.option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()
@@ -51,7 +51,7 @@ def stream_fact_upsert(spark: SparkSession, source: str, schema: str, key: str,
     ``to_fact`` maps raw rows (one latest version per key) to fact rows; it
     must keep ``key``. Returns the fact as stored after the last batch.
     """
-    raw = _read_stream(spark, source, schema, max_files_per_trigger)
+    raw = read_landing(spark, source, schema, max_files_per_trigger)
     columns = raw.columns
     version = F.struct(*[F.col(c) for c in VERSION_FIELDS],
                        F.struct(*[F.col(c) for c in columns]).alias("row"))
@@ -60,14 +60,9 @@ def stream_fact_upsert(spark: SparkSession, source: str, schema: str, key: str,
               .select("_latest.row.*"))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        finish_replacement(spark, fact_path)
-        rows = to_fact(batch)
-        if read_table(spark, fact_path) is None:
-            write_table(rows.withColumn(PART, landing_month(rows, "_loaded_at")), fact_path)
-        else:
-            merge_into(rows, fact_path, key)
-
-    _run(latest.writeStream.outputMode("update").foreachBatch(upsert), checkpoint)
+        upsert_table(to_fact(batch), fact_path, key)
+
+    run_stream(latest.writeStream.outputMode("update").foreachBatch(upsert), checkpoint)
     return read_table(spark, fact_path)
 
 
@@ -88,7 +83,7 @@ def stream_history_upsert(spark: SparkSession, source: str, schema: str, key: st
     versions of the touched parts, and replaces their old rows. A late version therefore
     renumbers older ones and closes their intervals.
     """
-    raw = _read_stream(spark, source, schema, max_files_per_trigger)
+    raw = read_landing(spark, source, schema, max_files_per_trigger)
     started = f"{versions_path}/start"
     if read_table(spark, started) is None:
         if backfill is None and read_table(spark, history_path) is not None:
@@ -116,7 +111,7 @@ def stream_history_upsert(spark: SparkSession, source: str, schema: str, key: st
         if parts:
             replace_partitions(kept.unionByName(fresh), history_path)
 
-    _run(raw.writeStream.foreachBatch(upsert), checkpoint)
+    run_stream(raw.writeStream.foreachBatch(upsert), checkpoint)
     return read_table(spark, history_path)
 
 
