@@ -74,6 +74,19 @@ def test_stream_keeps_what_a_batch_load_stored(spark):
     assert out == {"C1": None, "C2": "GIP", "C3": None}
 
 
+def test_a_late_older_version_does_not_replace_a_batch_loaded_row(spark):
+    wh = Warehouse.fresh(spark, "test_older")
+    newer = _row("C1", level_of_care="GIP") | {"modified_date": T(2024, 3, 1)}
+    wh.load_fact("fact_census", {"raw_census": _census(spark, [newer])})
+    folder = wh.store.path("landing", "raw_census")
+    older = _row("C1", level_of_care="ROUTINE") | {"_loaded_at": T(2024, 5, 1)}
+    undated = _row("C1", level_of_care="RESPITE") | {"modified_date": None, "_loaded_at": T(2024, 6, 1)}
+    _census(spark, [older, undated, _row("C2")]).write.parquet(folder)
+    out = stream_fact(wh, "fact_census", "raw_census", folder)
+    assert "modified_date" not in out.columns
+    assert {r.census_id: r.level_of_care for r in out.collect()} == {"C1": "GIP", "C2": None}
+
+
 def test_loading_a_fact_leaves_the_intermediate_table_alone(spark):
     wh = Warehouse.fresh(spark, "test_inputs")
     raws = {"raw_census": _census(spark, [_row("C1", facility_id="F", census_date=None)])}

@@ -88,13 +88,30 @@ def merge_into(delta: DataFrame, target_path: str, key: str, ts: str = "_loaded_
         rows.unpersist()
 
 
-def upsert_table(rows: DataFrame, target_path: str, key: str, ts: str = "_loaded_at") -> None:
-    """Merge ``rows`` into the table at ``target_path``, or write them as its first rows."""
+def without_older(rows: DataFrame, target: DataFrame, key: str,
+                  version: Sequence[str]) -> DataFrame:
+    """``rows`` without those that are older than the target's row of the same ``key``."""
+    stored = target.select(F.col(key).alias("_stored_key"), F.struct(*version).alias("_stored"))
+    return (rows.join(stored, rows[key] == stored["_stored_key"], "left")
+            .where(F.col("_stored").isNull() | (F.struct(*[rows[c] for c in version])
+                                                >= F.col("_stored")))
+            .select(*[rows[c] for c in rows.columns]))
+
+
+def upsert_table(rows: DataFrame, target_path: str, key: str, ts: str = "_loaded_at",
+                 version: Sequence[str] = ()) -> None:
+    """Merge ``rows`` into the table at ``target_path``, or write them as its first rows.
+
+    With ``version``, the columns that order a key's versions, stored newer rows stay.
+    """
     finish_replacement(rows.sparkSession, target_path)
-    if read_table(rows.sparkSession, target_path) is None:
+    target = read_table(rows.sparkSession, target_path)
+    if target is None:
         write_table(rows.withColumn(PART, landing_month(rows, ts)), target_path)
-    else:
-        merge_into(rows, target_path, key, ts)
+        return
+    if version and set(version) <= set(target.columns):
+        rows = without_older(rows, target, key, version)
+    merge_into(rows, target_path, key, ts)
 
 
 def incremental_load(delta: DataFrame, target_path: str, key: str, ts: str = "_loaded_at",

@@ -45,25 +45,24 @@ def key_check_counts(df: DataFrame, model: str, not_null: Sequence[str] = (),
     not-null-only columns emit just "set" or NULL, so they add at most two
     groups each. A hot value is combined before the shuffle.
     """
-    spark = df.sparkSession
     cols = list(dict.fromkeys([*unique, *not_null]))
     if not cols:
-        return spark.createDataFrame([], "model string, column_name string, "
-                                         "check_name string, failures bigint")
+        return df.sparkSession.createDataFrame([], "model string, column_name string, "
+                                                   "check_name string, failures bigint")
     pairs = [F.struct(F.lit(c).alias("column_name"),
                       (F.col(c).cast("string") if c in unique
                        else F.when(F.col(c).isNotNull(), F.lit(""))).alias("value"))
              for c in cols]
     counts = (df.select(F.explode(F.array(*pairs)).alias("p"))
                 .groupBy("p.column_name", "p.value").agg(F.count(F.lit(1)).alias("n")))
-    per_column = counts.groupBy("column_name").agg(
-        F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0))
-        .cast("bigint").alias("nulls"),
-        F.count_if(F.col("value").isNotNull() & (F.col("n") > 1)).cast("bigint").alias("dups"))
-    rules = ([(c, "not_null") for c in not_null] + [(c, "unique") for c in unique])
-    wanted = spark.createDataFrame(rules, "column_name string, check_name string")
-    joined = wanted.join(per_column, "column_name", "left")
-    return joined.select(
-        F.lit(model).alias("model"), "column_name", "check_name",
-        F.coalesce(F.when(F.col("check_name") == "unique", F.col("dups"))
-                   .otherwise(F.col("nulls")), F.lit(0)).cast("bigint").alias("failures"))
+    of = F.col("column_name")
+    nulls = F.when(F.col("value").isNull(), F.col("n"))
+    repeated = F.col("value").isNotNull() & (F.col("n") > 1)
+    rules = ([(c, "not_null", F.sum(F.when(of == c, nulls))) for c in not_null]
+             + [(c, "unique", F.count_if((of == c) & repeated)) for c in unique])
+    totals = counts.agg(*[F.coalesce(failed, F.lit(0)).cast("bigint").alias(f"_{i}")
+                          for i, (_, _, failed) in enumerate(rules)])
+    return totals.select(F.inline(F.array(*[
+        F.struct(F.lit(model).alias("model"), F.lit(column).alias("column_name"),
+                 F.lit(check).alias("check_name"), F.col(f"_{i}").alias("failures"))
+        for i, (column, check, _) in enumerate(rules)])))

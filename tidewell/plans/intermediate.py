@@ -2,7 +2,8 @@
 
 Every model starts from a staged table. Except for the patient history, each
 keeps one row per natural key, its latest version. Models keep ``_loaded_at``
-and ``_row_hash`` and drop the other landing columns. Derived values read the
+and ``_row_hash``, those behind facts ``modified_date`` too, and drop the other
+landing columns. Derived values read the
 staged (uncleaned) inputs of the same row, so rates and margins use raw
 amounts while the stored amounts are clamped.
 """
@@ -81,7 +82,7 @@ def admissions_latest(stg_admissions: DataFrame) -> DataFrame:
     return latest_per_key(stg_admissions, "admission_id").select(
         "admission_id", "patient_id", "episode_id", "facility_id", "referral_id",
         "admission_date", "admission_type", "admission_source", "level_of_care",
-        "service_type", "primary_diagnosis_code", "status", "_loaded_at", "_row_hash")
+        "service_type", "primary_diagnosis_code", "status", "modified_date", "_loaded_at", "_row_hash")
 
 
 def discharges_latest(stg_discharges: DataFrame) -> DataFrame:
@@ -89,7 +90,7 @@ def discharges_latest(stg_discharges: DataFrame) -> DataFrame:
     return latest_per_key(stg_discharges, "discharge_id").select(
         "discharge_id", "patient_id", "episode_id", "admission_id", "facility_id",
         "discharge_date", "discharge_reason", "discharge_disposition", "length_of_stay",
-        "final_level_of_care", "death_date", "death_location", "status", "_loaded_at",
+        "final_level_of_care", "death_date", "death_location", "status", "modified_date", "_loaded_at",
         "_row_hash")
 
 
@@ -107,7 +108,7 @@ def referrals_latest(stg_referrals: DataFrame) -> DataFrame:
         day_gap("referral_date", "conversion_date").alias("days_to_conversion"),
         F.col("converted_to_admission_id").isNotNull().alias("is_converted"),
         true_or_false(F.col("referral_status") == "PENDING").alias("is_pending"),
-        F.col("referral_status").alias("status"), "_loaded_at", "_row_hash")
+        F.col("referral_status").alias("status"), "modified_date", "_loaded_at", "_row_hash")
 
 
 def referral_funnel(stg_referrals: DataFrame, stg_admissions: DataFrame) -> DataFrame:
@@ -165,7 +166,7 @@ def episodes_latest(stg_episodes: DataFrame, as_of) -> DataFrame:
         open_duration("episode_start_date", "episode_end_date", as_of).alias("length_of_stay"),
         true_or_false(F.col("episode_end_date").isNull() & (F.col("status") == "ACTIVE"))
         .alias("is_active"),
-        "status", "_loaded_at", "_row_hash")
+        "status", "modified_date", "_loaded_at", "_row_hash")
 
 
 def episodes_enriched(stg_episodes: DataFrame, stg_admissions: DataFrame,
@@ -202,7 +203,7 @@ def episodes_enriched(stg_episodes: DataFrame, stg_admissions: DataFrame,
         lifecycle.alias("episode_lifecycle_status"), "is_active",
         true_or_false(F.col("_has_admission")).alias("has_admission"),
         true_or_false(F.col("_has_discharge")).alias("has_discharge"),
-        "status", "_loaded_at", "_row_hash")
+        "status", "modified_date", "_loaded_at", "_row_hash")
 
 
 def visits_enriched(stg_visits: DataFrame, stg_staff: DataFrame) -> DataFrame:
@@ -232,7 +233,7 @@ def visits_enriched(stg_visits: DataFrame, stg_staff: DataFrame) -> DataFrame:
         "visit_type", "visit_status",
         null_out_of_range(raw_miles, 0, 500, 1).alias("mileage"),
         true_or_false((raw_miles < 0) | (raw_miles > 500)).alias("has_mileage_anomaly"),
-        "_loaded_at", "_row_hash")
+        "modified_date", "_loaded_at", "_row_hash")
 
 
 def billing_enriched(stg_claims: DataFrame, stg_episodes: DataFrame,
@@ -274,7 +275,7 @@ def billing_enriched(stg_claims: DataFrame, stg_episodes: DataFrame,
         days_to_payment.alias("days_to_payment"),
         true_or_false(days_to_payment < 0).alias("has_date_anomaly"),
         "denial_reason_code", F.col("denial_reason_code").isNotNull().alias("is_denied"),
-        "episode_start_date", "episode_end_date", "_loaded_at", "_row_hash")
+        "episode_start_date", "episode_end_date", "modified_date", "_loaded_at", "_row_hash")
 
 
 def census_latest(stg_census: DataFrame) -> DataFrame:
@@ -282,7 +283,7 @@ def census_latest(stg_census: DataFrame) -> DataFrame:
     return latest_per_key(stg_census, "census_id").select(
         "census_id", "census_date", "patient_id", "episode_id", "facility_id",
         "level_of_care", "service_type", "payer_type", "payer_name",
-        "attending_physician_npi", "primary_nurse_id", "status", "_loaded_at", "_row_hash")
+        "attending_physician_npi", "primary_nurse_id", "status", "modified_date", "_loaded_at", "_row_hash")
 
 
 def census_facility_mix(census: DataFrame) -> DataFrame:
@@ -323,7 +324,7 @@ def budget_targets(stg_budget: DataFrame) -> DataFrame:
         clamp_rounded("fte_budget", 2).alias("fte_budget"),
         round_half_up(rev - exp, 2).alias("net_margin_budget"),
         guarded_ratio(rev - exp, rev).alias("margin_pct"),
-        "_loaded_at", "_row_hash")
+        "modified_date", "_loaded_at", "_row_hash")
 
 
 BUDGET_METRICS = (

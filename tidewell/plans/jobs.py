@@ -36,7 +36,7 @@ def _intermediate(spark, raw_dir, name, as_of=DEFAULT_AS_OF, run_ts=DEFAULT_RUN_
     wh = _wh(spark, name, as_of, run_ts)
     model = INTERMEDIATE[name]
     st = Warehouse.staged(read_raws(spark, raw_dir, model.reads))
-    return wh.write_intermediate(model, st)
+    return wh.write_intermediate(model, st).drop("modified_date")
 
 
 # -- dimensions ------------------------------------------------------------

@@ -90,10 +90,11 @@ def fact_rows(fact: str, intermediate: DataFrame, run_ts) -> DataFrame:
     """Project an intermediate table onto a fact's columns with its key and stamp.
 
     A column the source does not (yet) deliver is left out rather than
-    invented; a later load that brings it adds it to the stored table.
+    invented; a later load that brings it adds it to the stored table. The stored
+    ``modified_date`` lets a stream tell an older version; readers don't see it.
     """
     key, cols = FACTS[fact]
-    present = [c for c in cols if c in intermediate.columns]
+    present = [c for c in (*cols, "modified_date") if c in intermediate.columns]
     return intermediate.select(hash_key(key).alias(pk_name(fact)), *present,
                                ts_literal(run_ts).alias("_updated_at"), "_row_hash")
 

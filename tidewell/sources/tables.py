@@ -117,9 +117,9 @@ def finish_replacement(spark: SparkSession, path: str) -> None:
 
 def side_by_side(tasks: Mapping[str, Callable[[], T]], at_once: int = 8) -> dict[str, T]:
     """Run tasks that write tables of their own at once: small ones don't wait for each other."""
+    in_session = inheritable_thread_target(SparkSession.getActiveSession())
     with ThreadPoolExecutor(at_once) as pool:
-        running = {name: pool.submit(inheritable_thread_target(task))
-                   for name, task in tasks.items()}
+        running = {name: pool.submit(in_session(task)) for name, task in tasks.items()}
         return {name: task.result() for name, task in running.items()}
 
 

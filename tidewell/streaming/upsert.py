@@ -60,7 +60,7 @@ def stream_fact_upsert(spark: SparkSession, source: str, schema: str, key: str,
               .select("_latest.row.*"))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        upsert_table(to_fact(batch), fact_path, key)
+        upsert_table(to_fact(batch), fact_path, key, version=VERSION_FIELDS)
 
     run_stream(latest.writeStream.outputMode("update").foreachBatch(upsert), checkpoint)
     return read_table(spark, fact_path)
