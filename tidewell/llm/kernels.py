@@ -91,31 +91,26 @@ _GAP = np.zeros(256, dtype=bool)
 _GAP[[32, *range(9, 14)]] = True
 
 
-def runs(inside: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Starts and ends of the maximal runs of marked bytes, and each document's first run.
+def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Starts and ends of whitespace-separated words, and each document's first word.
 
-    No run crosses a document edge. The third array has one entry more than there
-    are documents.
+    The third array has one entry more than there are documents.
     """
-    if not len(inside):
+    if not len(data):
         none = np.empty(0, dtype=np.int64)
         return none, none, np.zeros(len(offsets), dtype=np.int64)
-    before = np.empty(len(inside) + 1, dtype=bool)  # gap or document edge before a byte
-    before[1:] = ~inside
+    gap = _GAP[data]
+    before = np.empty(len(data) + 1, dtype=bool)  # gap or document edge before a byte
+    before[1:] = gap
     before[offsets] = True
-    starts = np.flatnonzero(inside & before[:-1])
-    after = np.append(~inside[1:], True)
+    starts = np.flatnonzero(~gap & before[:-1])
+    after = np.append(gap[1:], True)
     edges = offsets[1:] - 1
     after[edges[edges >= 0]] = True
-    ends = np.flatnonzero(inside & after) + 1
+    ends = np.flatnonzero(~gap & after) + 1
     return starts, ends, np.searchsorted(starts, offsets)
 
 
-def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The whitespace-separated words, as ``runs`` gives them."""
-    return runs(~_GAP[data], offsets)
-
-
 def shingles(hashes: np.ndarray, first: np.ndarray, size: int,
              ) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all runs of ``size`` words per document, with each document's first run.

@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewell.llm.kernels import chunks, lower_ascii, rolling, runs, span_hash
+from tidewell.llm.kernels import chunks, lower_ascii, rolling, span_hash, words
 from tidewell.llm.storage import shuffled, stored
 
 LEAST_LETTERS = 5
@@ -38,6 +38,7 @@ LEAF_PAIRS = 1 << 16
 
 _LETTER = np.zeros(256, dtype=bool)
 _LETTER[65:91] = _LETTER[97:123] = True
+_BLANK = np.uint8(32)
 _TWO_BYTES = 0xC3  # first UTF-8 byte of U+00C0 to U+00FF
 
 # Dimension of a code point: 26 for a to z, six more shared by U+00C0 to U+00FF.
@@ -76,7 +77,7 @@ def _count_runs(keys: list[str], data: np.ndarray, offsets: np.ndarray, drop_eve
     two = data == _TWO_BYTES
     inside = _LETTER[data] | two
     inside[1:] |= two[:-1]
-    starts, ends, first = runs(inside, offsets)
+    starts, ends, first = words(np.where(inside, data, _BLANK), offsets)
     owner = np.repeat(np.arange(len(keys)), np.diff(first))
     before = np.concatenate([[0], np.cumsum(two)])
     long_enough = ends - starts - (before[ends] - before[starts]) >= least
