@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 from tests.test_reference_sql import _rows, tables
 from tidewell.operators.linkage import match_records
 from tidewell.operators.timeline import join_as_of, number_events, overlapping_pairs
-from tidewell.plans import care, records, records_sql
+from tidewell.plans import care, profile, records, records_sql
 
 CASES = {
     "patient_care_timeline": records_sql.PATIENT_CARE_TIMELINE,
     "patient_changes": records_sql.PATIENT_CHANGES,
     "claims_with_patient_as_of_service": records_sql.CLAIMS_WITH_PATIENT_AS_OF_SERVICE,
     "overlapping_staff_visits": records_sql.OVERLAPPING_STAFF_VISITS,
+    "concurrent_medications_by_patient": records_sql.CONCURRENT_MEDICATIONS_BY_PATIENT,
     "collections_by_payer_and_site": records_sql.COLLECTIONS_BY_PAYER_AND_SITE,
 }
 T = dt.datetime
@@ -118,3 +119,15 @@ def test_patients_of_any_period_from_stored_days(spark):
         exact = len({r[0] for r in inside if r[0]})
         assert got[first, last].patient_days == len(inside)
         assert abs(got[first, last].distinct_patients - exact) <= 0.05 * exact
+
+
+def test_profile_of_a_table(spark):
+    rows = [("ab", dt.date(2024, 1, 2), T(2024, 1, 1, 5, 6, 7, 999), True), (" ", None, None, None),
+            ("", dt.date(2023, 1, 2), None, False), (None, None, None, True)]
+    df = spark.createDataFrame(rows, "a string, d date, t timestamp_ntz, b boolean")
+    got = [tuple(r) for r in profile.profile_table(df, "x").collect()]
+    assert got == [("x", "a", 4, 1, 2, 3.0, None, None, 2),
+                   ("x", "d", 4, 2, 0, 2.0, "2023-01-02", "2024-01-02", None),
+                   ("x", "t", 4, 3, 0, 1.0, "2024-01-01 05:06:07", "2024-01-01 05:06:07", None),
+                   ("x", "b", 4, 1, 0, 2.0, None, None, None)]
+    assert [r.row_count for r in profile.profile_table(df.where("false"), "x").collect()] == [0] * 4

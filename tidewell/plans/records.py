@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewell.functions.numeric import clamp_rounded
@@ -139,3 +139,33 @@ def collections_by_payer_and_site(spark: SparkSession, raw_dir: str) -> DataFram
             .select("level", "payer_type", "facility_id", "claims", "allowed_total", "paid_total",
                     (F.col("allowed_total") - F.col("paid_total")).cast("decimal(18,2)")
                     .alias("unpaid_total")))
+
+
+def concurrent_medications_by_patient(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """How many different medicines each patient was on at once at most, and since when.
+
+    Starts and ends are summed per medicine and day first, so that orders of one medicine
+    that overlap or follow each other count once; then per patient and day.
+    """
+    orders = (_latest(spark, raw_dir, "raw_medications")
+              .select("patient_id", clean_code("medication_name").alias("medicine"),
+                      F.col("start_date").alias("day"), "end_date")
+              .where("patient_id is not null and medicine <> '' and day is not null")
+              .where("end_date is null or end_date >= day"))
+    # The day after the end; an order without one never stops.
+    steps = F.array(F.struct("day", F.lit(1).alias("step")),
+                    F.struct(F.date_add("end_date", 1).alias("day"), F.lit(-1).alias("step")))
+    days = (orders.select("patient_id", "medicine", F.inline(steps)).where("day is not null")
+            .groupBy("patient_id", "medicine", "day").agg(F.sum("step").alias("step")))
+    so_far = Window.partitionBy("patient_id", "medicine").orderBy("day")
+    on = (F.sum("step").over(so_far) > 0).cast("int")
+    was_on = (F.sum("step").over(so_far) - F.col("step") > 0).cast("int")
+    changes = (days.withColumn("change", on - was_on)
+               .groupBy("patient_id", "day").agg(F.sum("change").alias("change")))
+    at_once = F.sum("change").over(Window.partitionBy("patient_id").orderBy("day"))
+    peaks = (changes.withColumn("medicines", at_once).groupBy("patient_id")
+             .agg(F.max(F.struct("medicines", (-F.unix_date("day")).alias("since"))).alias("peak")))
+    different = orders.groupBy("patient_id").agg(F.count_distinct("medicine").alias("medicines"))
+    return different.join(peaks, "patient_id").select(
+        "patient_id", "medicines", F.col("peak.medicines").alias("peak_medicines"),
+        F.date_from_unix_date(-F.col("peak.since")).alias("peak_date"))

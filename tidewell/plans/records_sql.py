@@ -89,3 +89,19 @@ sums AS (
   FROM claims GROUP BY CUBE (payer_type, facility_id))
 SELECT *, allowed_total - paid_total AS unpaid_total FROM sums
 """
+
+CONCURRENT_MEDICATIONS_BY_PATIENT = f"""
+WITH orders AS (
+  SELECT patient_id, upper(trim(medication_name, ' ')) AS medicine, start_date, end_date
+  FROM {_latest('raw_medications', 'medication_id')}
+  WHERE patient_id IS NOT NULL AND trim(medication_name, ' ') <> '' AND start_date IS NOT NULL
+    AND (end_date IS NULL OR end_date >= start_date)),
+days AS (
+  SELECT a.patient_id, a.start_date AS day, count(DISTINCT b.medicine) AS n
+  FROM orders a JOIN orders b ON a.patient_id = b.patient_id AND b.start_date <= a.start_date
+    AND (b.end_date IS NULL OR b.end_date >= a.start_date) GROUP BY ALL)
+SELECT patient_id, (SELECT count(DISTINCT medicine) FROM orders o
+                    WHERE o.patient_id = d.patient_id) AS medicines,
+       max(n) AS peak_medicines, first(day ORDER BY n DESC, day) AS peak_date
+FROM days d GROUP BY patient_id
+"""
