@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidewell.operators.reshape import group_count
+
 CHECK_COLUMNS = ["model", "column_name", "check_name", "failures"]
 
 
@@ -53,8 +55,7 @@ def key_check_counts(df: DataFrame, model: str, not_null: Sequence[str] = (),
                       (F.col(c).cast("string") if c in unique
                        else F.when(F.col(c).isNotNull(), F.lit(""))).alias("value"))
              for c in cols]
-    counts = (df.select(F.explode(F.array(*pairs)).alias("p"))
-                .groupBy("p.column_name", "p.value").agg(F.count(F.lit(1)).alias("n")))
+    counts = group_count(df.select(F.inline(F.array(*pairs))), ["column_name", "value"], "n")
     of = F.col("column_name")
     nulls = F.when(F.col("value").isNull(), F.col("n"))
     repeated = F.col("value").isNotNull() & (F.col("n") > 1)
