@@ -68,13 +68,18 @@ def test_edit_distance():
 
 
 def test_lines_near_an_earlier_one_are_cut(spark):
-    rows = made_up(25, 3, lambda p: "w1" + p.choice("xyz"))
+    def near(a, b):
+        if min(len(a), len(b)) >= 30 and abs(len(a) - len(b)) <= 2 and distance(a, b) <= 2:
+            return True
+        a, b = a.split(), b.split()
+        return min(len(a), len(b)) >= 10 and abs(len(a) - len(b)) <= 1 and distance(a, b) <= 1
+
+    rows = made_up(25, 3, lambda p: p.choice(["w1x", "w1y", "w1z", "elsewhere", "two words", ""]))
     seen, want = [], {}
     for i, text in rows:
         kept = []
         for line in [] if text is None else text.split("\n"):
-            repeat = any(line == s or min(len(line), len(s)) >= 30 and abs(len(line) - len(s)) <= 2
-                         and distance(line, s) <= 2 for s in seen)
+            repeat = any(line == s or near(line, s) for s in seen)
             if not line.strip() or not repeat:
                 kept.append(line)
             if line.strip():
@@ -84,6 +89,19 @@ def test_lines_near_an_earlier_one_are_cut(spark):
     assert {r.doc_id: r.text for r in out.collect()} == want
 
 
+def test_one_other_word_in_a_long_line(spark):
+    words = [f"word{i}" for i in range(40)]
+    changed = [words[:i] + new + words[i + 1:] for i, new in
+               ((0, ["replacement"]), (19, []), (39, ["something", "word39"]), (20, ["x" * 500]))]
+    two = ["first"] + words[1:30] + ["another"] + words[31:]
+    rows = [(i, " ".join(w), "x") for i, w in enumerate([words, *changed, two, words[:9],
+                                                         ["replacement"] + words[1:9]])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lines_equal string")
+    out = lines.deduplicate_lines(docs)
+    assert {r.doc_id for r in out.collect() if r.text} == {0, 5, 6, 7}
+    assert out.columns == ["doc_id", "text", "lines_equal", "lines_near"]
+
+
 def test_repeated_passages_are_cut_everywhere(spark):
     rows = made_up(20, 4, lambda p: f"e{p.randrange(10**6)}")
     raw = {i: (t or "").encode() for i, t in rows}

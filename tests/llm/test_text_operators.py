@@ -5,7 +5,10 @@ All names, numbers, addresses and insults below are made up for the tests.
 
 import collections
 import hashlib
+import math
+import random
 import re
+import zlib
 
 import pytest
 from pyspark.sql import functions as F
@@ -159,8 +162,48 @@ def test_scores_count_tokens_and_prefer_known_text(docs):
     for i, text in enumerate(TEXTS):
         assert got[i].n_tokens == len(re.findall(SPACE_WORDS, text or "")) + 1
         assert got[i].score < 0 and got[i].base_score < 0
-    trained = sum(g.n_tokens for g in got.values() if not g.held_out)
-    assert {g.train_tokens for g in got.values()} == {trained}
+    tokens = {i: re.findall(SPACE_WORDS, lower(t)) + [None] for i, t in enumerate(TEXTS)}
+    seen = collections.Counter(w for i, g in got.items() if not g.held_out for w in tokens[i])
+    total = sum(seen.values())
+    for i, g in got.items():
+        assert g.held_out == (zlib.crc32(str(i).encode()) % 5 == 1)
+        assert (g.train_tokens, g.n_known) == (total, sum(w in seen for w in tokens[i]))
+        assert g.base_score == pytest.approx(sum(math.log10(
+            (seen[w] + 0.1) / (total + 0.1 * (len(seen) + 1))) for w in tokens[i]))
+        assert g.bits_per_byte == pytest.approx(
+            -g.score * math.log2(10) / (len((TEXTS[i] or "").encode()) + 1))
+
+
+def test_scores_depend_on_the_order_of_words(spark):
+    pick = random.Random(8)
+    after = {f"w{i}": [f"w{pick.randrange(300)}" for _ in range(3)] for i in range(300)}
+
+    def text(size):
+        words = ["w0"]
+        while len(words) < size:
+            words.append(pick.choice(after[words[-1]]))
+        return words
+
+    texts = [text(120) for _ in range(900)]
+    mixed = [pick.sample(t, len(t)) for t in texts]
+    held_out = [i for i in range(900) if zlib.crc32(str(i).encode()) % 10 == 0]
+    # The held-out texts come twice under one id: as they are, and in random order.
+    rows = [(i, " ".join(t)) for i, t in enumerate(texts)]
+    rows += [(i, " ".join(mixed[i])) for i in held_out]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    out = mixture_scores.score_texts(docs).where("held_out").groupBy("doc_id").agg(
+        F.count("score").alias("n"), F.max("score").alias("high"), F.min("score").alias("low"),
+        F.max("base_score").alias("base")).collect()
+    assert {r.doc_id for r in out} == set(held_out) and {r.n for r in out} == {2}
+    assert all(r.high > r.low + 20 and r.high > r.base + 50 for r in out)
+
+
+def test_scores_of_empty_tables_and_without_training(spark):
+    docs = spark.createDataFrame([(i, "a b") for i in range(3)], "doc_id long, text string")
+    assert mixture_scores.score_texts(docs.limit(0)).count() == 0
+    only = mixture_scores.score_texts(docs, folds=1).collect()
+    assert len(only) == 3 and {(r.n_known, r.train_tokens) for r in only} == {(0, 0)}
+    assert all(r.score < 0 for r in only)
 
 
 def test_rates_meet_the_targets(spark):

@@ -1,26 +1,25 @@
-"""Language-model scores from mixed bit predictions.
-
-A text is read as lower-cased (A-Z) words and one end mark. The model spells
-every word bit by bit. ``CONTEXTS`` predictors, each a hashed table of how often
-a bit followed its context, give one opinion each; a logistic mixer adds them up
-with weights chosen by a gate (place in the word, bit, whether the longest
-context is known). The weights are learned online, in passes over all training
-words, one learner per partition, and then averaged. An adaptive table of
-observed outcomes refines the mixed prediction. Words seen in training are also
-remembered whole: a word's probability is its share of the training tokens or,
-with the probability of meeting a new word, what the bit predictions give.
-
-Contexts stay inside a word, so a word has one score wherever it stands. Each
-distinct word is therefore scored once, and texts add up their words' scores:
-frequent words through a broadcast of at most ``FREQUENT`` rows, all others
-through a join.
-
-Beside the model's score a plain one is given: the smoothed share of each token
-in the training texts.
+"""Language-model scores of running text, from mixed bit predictions.
+
+A text is read as lower-cased (A-Z) words and one end mark. Frequent words have
+short bit codes, and the model predicts a text's codes bit by bit, in order. Its
+hashed contexts are the word before, the two words before, the word before the
+last one, and none; ``context_mixing`` weighs their opinions. So a word's
+probability depends on where it stands.
+
+All other words share one code. What follows it tells the word: its share of the
+training tokens among such words or, with the probability of meeting a new word,
+its spelling, predicted from the letters before by a second model of the same
+kind. That part is the same wherever the word stands, so it is computed once per
+distinct word and reaches the texts through a broadcast of at most ``FREQUENT``
+rows or, for words rarer still, through a join.
+
+``score`` is the log10 probability of the whole text, and ``bits_per_byte`` the
+same in bits, spread over the text's UTF-8 bytes and one for the end mark. Beside
+them a plain score is given: the smoothed share of each token in the training texts.
 
 Defined results: NULL, empty and wordless texts consist of the end mark alone;
-repeated rows are learned from as often as they occur; without training texts
-every count is 0. Words are told apart by 64-bit hashes.
+repeated rows are scored one by one and learned from as often as they occur;
+without training texts every count is 0. Words are told apart by 64-bit hashes.
 """
 
 from __future__ import annotations
@@ -33,30 +32,22 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidewell.llm import context_mixing
+from tidewell.llm.context_mixing import BitModel, slots_of
 from tidewell.llm.kernels import chunks, lower_ascii, mix, rolling, span_hash, words
 from tidewell.llm.storage import stored
 
-CONTEXTS, SLOT_BITS = 4, 19
-GATES = 8 * 8 * 2
-STEPS = 24            # cells of the refining table, between certain 0 and certain 1
 FREQUENT = 1 << 20
 SMOOTHING = 0.1
-RATE = 0.4            # step of the online learner
 END = "\n"            # cannot be part of a word
 MEMORY = 2_000_000    # distinct words that a task counts before it passes them on
+STRETCH = 8_000      # tokens that are predicted at once
 _U = np.uint64
 _END_HASH = int(span_hash(rolling(np.array([10], np.uint8)), np.array([0]), np.array([1]))[0])
 
 
-@dataclass(frozen=True)
-class BitModel:
-    counts: np.ndarray   # (0s, 1s) seen after each hashed context
-    weights: np.ndarray  # gate x predictor
-    refined: np.ndarray  # gate x step: probability of a 1
-
-
-def spell(column: pa.Array, limit: int = 200_000) -> Iterator[tuple[int, int, np.ndarray, ...]]:
-    """Words as bytes with a closing blank: first and end row, bytes, places, owners, contexts."""
+def spell(column: pa.Array, limit: int) -> Iterator[tuple[int, int, np.ndarray, Iterator]]:
+    """Words as bytes with a closing blank: first and end row, each byte's word, the bits."""
     for first, end, data, offsets in chunks(column, limit):
         size = np.diff(offsets) + 1
         begin = np.concatenate([[0], np.cumsum(size)])
@@ -65,58 +56,104 @@ def spell(column: pa.Array, limit: int = 200_000) -> Iterator[tuple[int, int, np
         place = np.arange(begin[-1]) - begin[:-1][owner]
         letters[place < size[owner] - 1] = data
         context = np.ones(len(letters), dtype=np.uint64)
-        contexts = []
+        contexts, reach = [], 0
         for back in (1, 2, 3, 5):
-            for step in range(len(contexts) and (1, 2, 3, 5)[len(contexts) - 1], back):
-                there = place > step
-                previous = np.where(there, np.roll(letters, step + 1), _U(0))
+            for step in range(reach, back):
+                previous = np.where(place > step, np.roll(letters, step + 1), _U(0))
                 context = context * _U(0x100000001B3) + previous + _U(1)
             contexts.append(mix(context + _U(back << 56)))
-        yield first, end, letters, place, owner, np.stack(contexts)
+            reach = back
+        yield first, end, owner, _letter_bits(letters, np.minimum(place, 7) * 8, np.stack(contexts))
 
 
-def bits(letters: np.ndarray, place: np.ndarray, contexts: np.ndarray,
-         ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """For each of the eight bits: its values, the predictors' slots and the gates."""
-    at = np.minimum(place, 7) * 8
-    tables = (np.arange(len(contexts)) << SLOT_BITS)[:, None]
+def _letter_bits(letters: np.ndarray, spots: np.ndarray, contexts: np.ndarray,
+                 ) -> Iterator[context_mixing.Step]:
     for bit in range(8):
         known = (letters >> _U(8 - bit)) | _U(1 << bit)
-        slots = ((contexts ^ (known * _U(0x9E3779B97F4A7C15))) * _U(0xD6E8FEB86659FD93)
-                 >> _U(64 - SLOT_BITS)).astype(np.int64) + tables
-        yield ((letters >> _U(7 - bit)) & _U(1)).astype(np.int64), slots, at + bit
-
-
-def opinions(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
-    """Log odds of a 1 from what was seen; 0 if nothing was."""
-    return np.log((ones + 0.05) / (zeros + 0.05))
-
-
-def _squash(x: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-np.clip(x, -25, 25)))
-
-
-def _steps(mixed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    place = (np.clip(mixed, -11.99, 11.99) + 12) * (STEPS / 24)
-    return place.astype(np.int64), place
+        yield (letters >> _U(7 - bit) & _U(1)).astype(np.int64), slots_of(contexts, known), \
+            spots + bit
 
 
 def word_scores(model: BitModel, column: pa.Array) -> np.ndarray:
-    """Log10 probability of each word of a column."""
-    table = opinions(model.counts[:, 0], model.counts[:, 1]).astype(np.float32)
+    """Natural logarithm of the probability of each word's spelling."""
     out = np.zeros(len(column))
-    for first, end, letters, place, owner, contexts in spell(column):
-        total = np.zeros(len(letters))
-        for value, slots, gate in bits(letters, place, contexts):
-            inputs = table[slots]
-            gate = gate * 2 + (inputs[-1] != 0)
-            mixed = (inputs * model.weights[gate].T).sum(axis=0)
-            chance = (_squash(mixed) + model.refined[gate, _steps(mixed)[0]]) / 2
-            total += np.log10(np.where(value == 1, chance, 1 - chance))
+    for first, end, owner, steps in spell(column, 200_000):
+        total = sum(context_mixing.log_chances(model, step) for step in steps)
         out[first:end] = np.bincount(owner, total, minlength=end - first)
     return out
 
 
+@dataclass(frozen=True)
+class Codebook:
+    """Frequent tokens in the order of their hashes, and what a text's score takes from each."""
+
+    tokens: np.ndarray
+    values: np.ndarray   # known, plain score, score of what follows the shared code
+    codes: np.ndarray
+    lengths: np.ndarray  # 0: the token has the shared code
+    shared: tuple[int, int]
+
+
+def codebook(tokens: np.ndarray, values: np.ndarray, counts: np.ndarray, others: int) -> Codebook:
+    """Prefix-free codes, about as long as a token is improbable. Count 0: no code of its own."""
+    count = np.append(counts, max(others, 1)).astype(np.float64)
+    with np.errstate(divide="ignore"):
+        length = np.where(count > 0, np.ceil(np.log2(count.sum() / count)), 0).astype(np.int64)
+    coded = np.flatnonzero(count > 0)
+    coded = coded[np.argsort(length[coded], kind="stable")]
+    longest = length[coded[-1]]
+    room = np.int64(1) << (longest - length[coded])
+    code = np.zeros(len(count), dtype=np.int64)
+    code[coded] = (np.cumsum(room) - room) >> (longest - length[coded])
+    return Codebook(tokens, values, code[:-1], length[:-1], (int(code[-1]), int(length[-1])))
+
+
+def read_texts(book: Codebook, column: pa.Array) -> Iterator[tuple]:
+    """First row, tokens per text, each token's hash, text, place in the book (-1: none), bits."""
+    for top, bottom, data, offsets in chunks(column):
+        low = lower_ascii(data)
+        starts, ends, first = words(low, offsets)
+        size = np.diff(first) + 1
+        doc = np.repeat(np.arange(bottom - top), size)
+        token = np.full(len(doc), _END_HASH, dtype=np.uint64)
+        is_word = np.ones(len(doc), dtype=bool)
+        is_word[np.cumsum(size) - 1] = False
+        token[is_word] = span_hash(rolling(low), starts, ends)
+        unique, which = np.unique(token.view(np.int64), return_inverse=True)
+        place = np.full(len(unique), -1)
+        if len(book.tokens):
+            near = np.minimum(np.searchsorted(book.tokens, unique), len(book.tokens) - 1)
+            place = np.where(book.tokens[near] == unique, near, -1)
+        place = place[which]
+        yield top, size, token.view(np.int64), doc, place, _code_bits(book, token, size, place)
+
+
+def _code_bits(book: Codebook, token: np.ndarray, size: np.ndarray, place: np.ndarray,
+               ) -> Iterator[tuple[np.ndarray, context_mixing.Step]]:
+    """For each stretch of tokens: every bit's token, then the bits."""
+    last, second = np.roll(token, 1), np.roll(token, 2)
+    opening = np.cumsum(size) - size
+    last[opening] = second[opening] = _U(_END_HASH)  # nothing is known from the text before
+    contexts = np.stack([np.zeros_like(token), mix(second + _U(1)), mix(last),
+                         mix(mix(last) + second)])
+    length, code = np.full(len(token), book.shared[1]), np.full(len(token), book.shared[0])
+    own = place >= 0
+    own[own] = book.lengths[place[own]] > 0
+    length[own], code[own] = book.lengths[place[own]], book.codes[place[own]]
+    code |= np.int64(1) << length
+    for start in range(0, len(token), STRETCH):
+        part = slice(start, start + STRETCH)
+        n = length[part]
+        owner = np.repeat(np.arange(len(n)), n)
+        read = np.arange(len(owner)) - (np.cumsum(n) - n)[owner]
+        left = n[owner] - read
+        whole = code[part][owner]
+        slots = slots_of(np.take(contexts[:, part], owner, axis=1),
+                         (whole >> left).astype(np.uint64))
+        yield owner + start, (whole >> (left - 1) & 1, slots,
+                              np.minimum(read, context_mixing.SPOTS - 1))
+
+
 def _is_trained(doc_id: Column, folds: int, held_out: int) -> Column:
     return F.crc32(doc_id.cast("string")) % folds != held_out
 
@@ -167,75 +204,6 @@ def vocabulary(texts: DataFrame) -> DataFrame:
                                           F.sum("n_trained").alias("n_trained")))
 
 
-def _count_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    size = CONTEXTS << SLOT_BITS
-    totals = np.zeros(2 * size)
-    for batch in batches:
-        n = np.asarray(batch.column("n_trained")).astype(np.float64)
-        for first, _, letters, place, owner, contexts in spell(batch.column("word"), 2_000_000):
-            weight = n[first + owner]
-            for value, slots, _ in bits(letters, place, contexts):
-                for row in slots:
-                    totals += np.bincount(row * 2 + value, weight, minlength=2 * size)
-    pairs = totals.reshape(size, 2)
-    used = np.flatnonzero(pairs.any(axis=1))
-    yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(pairs[used, 0]),
-                                      pa.array(pairs[used, 1])], names=["slot", "zeros", "ones"])
-
-
-def _learn_weights(counts: np.ndarray, batches: Iterator[pa.RecordBatch],
-                   ) -> Iterator[pa.RecordBatch]:
-    """Online logistic mixing over one partition. A word is predicted as if met once less."""
-    weights = np.full((GATES, CONTEXTS), 1.4 / CONTEXTS)
-    outcomes, met = np.zeros((GATES * STEPS, 2)), np.zeros(GATES)
-    for batch in batches:
-        n = np.asarray(batch.column("n_trained")).astype(np.float64)
-        for first, _, letters, place, owner, contexts in spell(batch.column("word"), 40_000):
-            share = n[first + owner]
-            for value, slots, gate in bits(letters, place, contexts):
-                seen = counts[slots]
-                inputs = opinions(np.maximum(seen[..., 0] - (value == 0), 0),
-                                  np.maximum(seen[..., 1] - (value == 1), 0))
-                gate = gate * 2 + (inputs[-1] != 0)
-                mixed = (inputs * weights[gate].T).sum(axis=0)
-                error = (value - _squash(mixed)) * share
-                total = np.bincount(gate, share, minlength=GATES)
-                for i, x in enumerate(inputs):
-                    weights[:, i] += RATE * np.bincount(gate, error * x, minlength=GATES) \
-                        / np.maximum(total, 1)
-                met += total
-                outcomes += np.bincount((gate * STEPS + _steps(mixed)[0]) * 2 + value, share,
-                                        minlength=2 * GATES * STEPS).reshape(-1, 2)
-    values = np.concatenate([(weights * met[:, None]).ravel(), met, outcomes.ravel()])
-    yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(values))), pa.array(values)],
-                                     names=["cell", "value"])
-
-
-def fit(types: DataFrame) -> BitModel:
-    """Learn from all words with ``n_trained`` > 0. The model's size does not depend on them."""
-    trained = types.where("n_trained > 0").select("word", "n_trained")
-    table = (trained.mapInArrow(_count_contexts, "slot long, zeros double, ones double")
-             .groupBy("slot").agg(F.sum("zeros"), F.sum("ones")).toArrow())
-    counts = np.zeros((CONTEXTS << SLOT_BITS, 2), dtype=np.float32)
-    slots = np.asarray(table.column(0).combine_chunks())
-    counts[slots, 0], counts[slots, 1] = np.asarray(table.column(1)), np.asarray(table.column(2))
-
-    shared = types.sparkSession.sparkContext.broadcast(counts)
-    learned = (trained.mapInArrow(lambda batches: _learn_weights(shared.value, batches),
-                                  "cell long, value double")
-               .groupBy("cell").agg(F.sum("value")).toArrow())
-    cells = np.zeros(GATES * (CONTEXTS + 1 + 2 * STEPS))
-    cells[np.asarray(learned.column(0))] = np.asarray(learned.column(1))
-    edge = GATES * CONTEXTS
-    met = cells[edge:edge + GATES, None]
-    weights = np.where(met > 0, cells[:edge].reshape(GATES, CONTEXTS) / np.maximum(met, 1),
-                       1 / CONTEXTS)
-    outcomes = cells[edge + GATES:].reshape(GATES, STEPS, 2)
-    middle = _squash((np.arange(STEPS) + 0.5) * (24 / STEPS) - 12)
-    refined = (outcomes[..., 1] + 4 * middle) / (outcomes.sum(axis=2) + 4)
-    return BitModel(counts, weights, np.clip(refined, 1e-7, 1 - 1e-7))
-
-
 def score_texts(docs: DataFrame, folds: int = 10, held_out: int = 0) -> DataFrame:
     """One row per document: token counts, the plain score and the model's (log10).
 
@@ -244,73 +212,89 @@ def score_texts(docs: DataFrame, folds: int = 10, held_out: int = 0) -> DataFram
     spark, kind = docs.sparkSession, docs.schema["doc_id"].dataType.simpleString()
     trained = _is_trained(F.col("doc_id"), folds, held_out)
     types = stored(vocabulary(docs.select("text", trained.alias("trained"))), "vocabulary")
-    total, distinct, every = types.agg(
-        F.sum("n_trained"), F.sum((F.col("n_trained") > 0).cast("long")), F.sum("n_all")).first()
-    total, distinct, every = total or 0, distinct or 0, every or 0
-    model = spark.sparkContext.broadcast(fit(types))
-    once = types.where("n_trained = 1").count()
-    novel = min(max(once, 1) / total, 0.5) if total else 1.0  # Good-Turing share of new words
+    every = types.agg(F.sum("n_all")).first()[0] or 0
+    # Tokens that make up at least 1 / FREQUENT of the corpus number FREQUENT at most.
+    often = F.col("n_all") * FREQUENT >= every
+    # Words met once stand for new ones: they teach the model where those turn up.
+    has_code = often & (F.col("n_trained") > 1)
+    total, distinct, others, once, twice = (x or 0 for x in types.agg(
+        F.sum("n_trained"), F.sum((F.col("n_trained") > 0).cast("long")),
+        F.sum(F.when(~has_code, F.col("n_trained"))), F.sum((F.col("n_trained") == 1).cast("long")),
+        F.sum((has_code & (F.col("n_trained") == 2)).cast("long"))).first())
+    novel = min(max(once, 1) / max(others + 2 * twice, 1), 0.99)  # Good-Turing share of new words
+    letters = spark.sparkContext.broadcast(context_mixing.fit(
+        types.where((F.col("n_trained") > 0) & (F.col("word") != END)).select("word"),
+        lambda batch: (step for *_, steps in spell(batch.column("word"), 40_000)
+                       for step in steps)))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             n = np.asarray(batch.column("n_trained")).astype(np.float64)
+            coded = np.asarray(batch.column("coded").to_pylist(), dtype=bool)
             plain = np.log10((n + SMOOTHING) / (total + SMOOTHING * (distinct + 1)))
-            spelled = np.log(novel) + word_scores(model.value, batch.column("word")) * np.log(10)
+            rest = np.zeros(len(n))
+            spelled = np.log(novel) + word_scores(
+                letters.value, batch.column("word").filter(pa.array(~coded)))
             with np.errstate(divide="ignore"):
-                whole = np.log((1 - novel) * n / max(total, 1))
+                whole = np.log((1 - novel) * n[~coded] / max(others, 1))
+            rest[~coded] = np.logaddexp(whole, spelled) / np.log(10)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("token"), batch.column("n_all"), pa.array((n > 0).astype(np.int64)),
-                 pa.array(plain), pa.array(np.logaddexp(whole, spelled) / np.log(10))],
-                names=["token", "n_all", "known", "plain", "mixed"])
-
-    scored = stored(types.select("token", "word", "n_all", "n_trained").mapInArrow(
-        score, "token long, n_all long, known long, plain double, mixed double"), "token-scores")
-    # Tokens that make up at least 1 / FREQUENT of the corpus number FREQUENT at most.
-    often = scored.where(F.col("n_all") * FREQUENT >= every).orderBy("token").toArrow()
-    frequent = spark.sparkContext.broadcast(
-        (np.asarray(often.column("token").combine_chunks()),
-         np.stack([np.asarray(often.column(c)) for c in ("known", "plain", "mixed")], axis=1)))
+                [batch.column("token"), batch.column("often"), pa.array(np.where(coded, n, 0)),
+                 pa.array((n > 0).astype(np.int64)), pa.array(plain), pa.array(rest)],
+                names=["token", "often", "count", "known", "plain", "rest"])
+
+    scored = stored(types.select("token", "word", "n_trained", often.alias("often"),
+                                 has_code.alias("coded")).mapInArrow(
+        score, "token long, often boolean, count double, known long, plain double, rest double"),
+        "token-scores")
+    table = scored.where("often").orderBy("token").toArrow()
+    book = spark.sparkContext.broadcast(codebook(
+        np.asarray(table.column("token").combine_chunks()),
+        np.stack([np.asarray(table.column(c)) for c in ("known", "plain", "rest")], axis=1),
+        np.asarray(table.column("count")), others))
+    model = spark.sparkContext.broadcast(context_mixing.fit(
+        docs.where(trained).select("text"),
+        lambda batch: (step for *_, steps in read_texts(book.value, batch.column("text"))
+                       for _, step in steps)))
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens, values = frequent.value
+        values = np.vstack([book.value.values, np.zeros((1, 3))])  # place -1: joined later
         for batch in batches:
-            for top, bottom, data, offsets in chunks(batch.column("text")):
-                low, size = lower_ascii(data), bottom - top
-                starts, ends, first = words(low, offsets)
-                mine = np.append(span_hash(rolling(low), starts, ends), np.full(
-                    size, _END_HASH, dtype=np.uint64)).view(np.int64)
-                doc = np.append(np.repeat(np.arange(size), np.diff(first)), np.arange(size))
-                unique, which = np.unique(mine, return_inverse=True)
-                place = np.minimum(np.searchsorted(tokens, unique), max(len(tokens) - 1, 0))
-                hit = tokens[place] == unique if len(tokens) else np.zeros(len(unique), bool)
-                value = np.where(hit[:, None], values[place], 0) if len(tokens) \
-                    else np.zeros((len(unique), 3))
-                sums = [np.bincount(doc, value[which, i], minlength=size) for i in range(3)]
-                rare = np.flatnonzero(~hit[which])
+            for top, size, token, doc, place, steps in read_texts(book.value,
+                                                                  batch.column("text")):
+                sums = [np.bincount(doc, values[place, i], minlength=len(size)) for i in range(3)]
+                for owner, step in steps:
+                    sums[2] += np.bincount(doc[owner], context_mixing.log_chances(
+                        model.value, step), minlength=len(size)) / np.log(10)
+                rare = np.flatnonzero(place < 0)
                 # A text's own row gets a key that no token has, so that it meets nothing.
-                own = mix(np.arange(size, dtype=np.uint64) + _U(top)).view(np.int64)
+                own = mix(np.arange(len(size), dtype=np.uint64) + _U(top)).view(np.int64)
                 pad = np.zeros(len(rare))
+                row = pa.array(np.append(np.arange(len(size)), doc[rare]) + top)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").take(pa.array(np.append(np.arange(size), doc[rare])
-                                                          + top)),
-                     pa.array(np.append(own, mine[rare])),
-                     pa.array(np.append(np.zeros(size, bool), np.ones(len(rare), bool))),
-                     pa.array(np.append(np.diff(first) + 1, pad).astype(np.int64)),
+                    [batch.column("doc_id").take(row), batch.column("row").take(row),
+                     batch.column("n_bytes").take(row), pa.array(np.append(own, token[rare])),
+                     pa.array(np.append(np.zeros(len(size), bool), np.ones(len(rare), bool))),
+                     pa.array(np.append(size, pad).astype(np.int64)),
                      pa.array(np.append(sums[0], pad).astype(np.int64)),
                      pa.array(np.append(sums[1], pad)), pa.array(np.append(sums[2], pad))],
-                    names=["doc_id", "token", "rare", "n_tokens", "n_known", "base", "model"])
+                    names=["doc_id", "row", "n_bytes", "token", "rare", "n_tokens", "n_known",
+                           "base", "model"])
 
-    rows = docs.select("doc_id", "text").mapInArrow(
-        add_up, f"doc_id {kind}, token long, rare boolean, n_tokens long, n_known long, "
-                "base double, model double")
-    joined = rows.join(scored.select("token", "known", "plain", "mixed")
-                       .where(F.col("n_all") * FREQUENT < every), "token", "left")
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 1
+    rows = docs.select("doc_id", "text", F.monotonically_increasing_id().alias("row"),
+                       size.alias("n_bytes")).mapInArrow(
+        add_up, f"doc_id {kind}, row long, n_bytes long, token long, rare boolean, n_tokens long, "
+                "n_known long, base double, model double")
+    joined = rows.join(scored.where("not often").select("token", "known", "plain", "rest"),
+                       "token", "left")
 
     def part(own: str, other: str) -> Column:
         return F.sum(F.when(F.col("rare"), F.col(other)).otherwise(F.col(own)))
 
-    return joined.groupBy("doc_id").agg(
+    return joined.groupBy("doc_id", "row", "n_bytes").agg(
         F.sum("n_tokens").alias("n_tokens"), part("n_known", "known").alias("n_known"),
-        part("base", "plain").alias("base_score"), part("model", "mixed").alias("score")).select(
+        part("base", "plain").alias("base_score"), part("model", "rest").alias("score")).select(
         "doc_id", (~_is_trained(F.col("doc_id"), folds, held_out)).alias("held_out"), "n_tokens",
-        "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score", "score")
+        "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score", "score",
+        (F.col("score") * (-1 / np.log10(2)) / F.col("n_bytes")).alias("bits_per_byte"))
