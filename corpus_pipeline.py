@@ -44,7 +44,11 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def weigh_domains(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Give every document the rate that meets the target mix; rate 0 leaves it out."""
+    """Give every document the rate that meets the target mix; rate 0 leaves it out.
+
+    A ``sampling_rate`` of an earlier run is replaced.
+    """
+    docs = docs.drop("sampling_rate")
     rates = mixing.mix(docs, labelled_domains(spark, folder), DOMAIN_TARGETS).where("rate > 0")
     chosen = rates.select(F.col("doc_id").alias("_doc"), F.col("rate").alias("sampling_rate"))
     return docs.join(chosen, docs["doc_id"] == chosen["_doc"]).drop("_doc")
