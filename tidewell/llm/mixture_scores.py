@@ -41,7 +41,7 @@ FREQUENT = 1 << 20
 SMOOTHING = 0.1
 END = "\n"            # cannot be part of a word
 MEMORY = 2_000_000    # distinct words that a task counts before it passes them on
-STRETCH = 8_000      # tokens that are predicted at once
+STRETCH = 20_000     # tokens that are predicted at once
 _U = np.uint64
 _END_HASH = int(span_hash(rolling(np.array([10], np.uint8)), np.array([0]), np.array([1]))[0])
 
