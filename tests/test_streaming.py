@@ -212,3 +212,17 @@ def test_deltas_keep_rows_without_a_key_and_columns_they_lack(spark):
                                                  "k string, at timestamp_ntz"), path, "k", ts="at")
     assert sorted((r.k or "", r.x or 0) for r in out.collect()) == [
         ("", 0), ("", 2), ("", 3), ("a", 1)]
+
+
+
+
+def test_a_load_writes_its_rows_once_and_sets_replaced_months_aside(spark):
+    path = Warehouse.fresh(spark, "test_renamed").store.path("marts", "t")
+    schema = "k string, _loaded_at timestamp_ntz"
+    incremental_load(spark.createDataFrame([("a", T(2024, 1, 1))], schema), path, "k")
+    before = _months(spark, path)[202401]
+    out = incremental_load(spark.createDataFrame([("a", T(2024, 2, 1))], schema), path, "k")
+    assert [r._loaded_at for r in out.collect()] == [T(2024, 2, 1)]
+    aside = tables._folders(spark, f"{path}/replaced")
+    kept = spark.read.parquet(f"{path}/replaced/{aside[0]}").inputFiles()
+    assert {f.rsplit("/", 1)[1] for f in kept} == {f.rsplit("/", 1)[1] for f in before}

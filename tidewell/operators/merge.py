@@ -67,37 +67,40 @@ def landing_month(df: DataFrame, ts: str) -> Column:
     return F.coalesce(F.year(ts) * 100 + F.month(ts), F.lit(0))
 
 
-def merge_into(delta: DataFrame, target_path: str, key: str, ts: str = "_loaded_at") -> None:
+def merge_into(delta: DataFrame, target_path: str, key: str, ts: str = "_loaded_at",
+               version: Sequence[str] = ()) -> None:
     """Upsert ``delta`` into the stored table, rewriting only the partitions of its keys.
 
-    Repeating a merge changes nothing, except that rows without a key are inserted again. A
-    column that the table lacks is added to all of it, which writes the table anew.
+    With ``version``, rows older than the stored row of their key are left out. Repeating a
+    merge changes nothing, except that rows without a key are inserted again. A column that the
+    table lacks is added to all of it, which writes the table anew.
     """
     target = read_table(delta.sparkSession, target_path, with_part=True)
-    rows = carry_columns(target, delta, key)
-    rows = rows.withColumn(PART, F.coalesce(PART, landing_month(rows, ts))).persist()
+    if version and set(version) <= set(target.columns):
+        # One look at the stored keys finds both their versions and what to carry over.
+        stored = target.withColumn("_stored", F.struct(*version))
+        rows = carry_columns(stored, delta, key).where(
+            F.col("_stored").isNull() | (F.struct(*version) >= F.col("_stored"))).drop("_stored")
+    else:
+        rows = carry_columns(target, delta, key)
+    # Only a stored key has a partition, and only such keys replace a row.
+    rows = (rows.withColumn("_known", F.col(PART).isNotNull())
+            .withColumn(PART, F.coalesce(PART, landing_month(rows, ts))).persist())
     try:
-        if set(rows.columns) - set(target.columns):
-            write_table(merge_upsert(target, rows, key), target_path)
+        new, known = rows.drop("_known"), rows.where("_known").select(key)
+        if set(new.columns) - set(target.columns):
+            write_table(merge_upsert(target, new, key), target_path)
             return
         parts = [r[0] for r in rows.select(PART).distinct().collect()]  # months, not rows
         if parts:
-            replace_partitions(merge_upsert(target.where(F.col(PART).isin(parts)), rows, key),
-                               target_path)
+            touched = target.where(F.col(PART).isin(parts))
+            replaced = known.withColumnRenamed(key, "_merge_key")
+            kept = touched.join(replaced, touched[key] == replaced["_merge_key"], "left_anti")
+            replace_partitions(kept.unionByName(new), target_path)
     finally:
         rows.unpersist()
 
 
-def without_older(rows: DataFrame, target: DataFrame, key: str,
-                  version: Sequence[str]) -> DataFrame:
-    """``rows`` without those that are older than the target's row of the same ``key``."""
-    stored = target.select(F.col(key).alias("_stored_key"), F.struct(*version).alias("_stored"))
-    return (rows.join(stored, rows[key] == stored["_stored_key"], "left")
-            .where(F.col("_stored").isNull() | (F.struct(*[rows[c] for c in version])
-                                                >= F.col("_stored")))
-            .select(*[rows[c] for c in rows.columns]))
-
-
 def upsert_table(rows: DataFrame, target_path: str, key: str, ts: str = "_loaded_at",
                  version: Sequence[str] = ()) -> None:
     """Merge ``rows`` into the table at ``target_path``, or write them as its first rows.
@@ -105,13 +108,10 @@ def upsert_table(rows: DataFrame, target_path: str, key: str, ts: str = "_loaded
     With ``version``, the columns that order a key's versions, stored newer rows stay.
     """
     finish_replacement(rows.sparkSession, target_path)
-    target = read_table(rows.sparkSession, target_path)
-    if target is None:
+    if read_table(rows.sparkSession, target_path) is None:
         write_table(rows.withColumn(PART, landing_month(rows, ts)), target_path)
         return
-    if version and set(version) <= set(target.columns):
-        rows = without_older(rows, target, key, version)
-    merge_into(rows, target_path, key, ts)
+    merge_into(rows, target_path, key, ts, version)
 
 
 def incremental_load(delta: DataFrame, target_path: str, key: str, ts: str = "_loaded_at",

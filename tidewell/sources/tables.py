@@ -5,9 +5,10 @@ committer has marked as complete. A run that dies midway leaves the previous cop
 Copies before the newest are never read again; removing them is left to the owner.
 
 A table that loads add to is partitioned by a whole number, ``PART``. A load replaces the
-partitions it touches, with Spark's dynamic partition overwrite. Spark moves the new files in
-one partition after another, so the rows are stored beside the table first. If the move is
-interrupted, the next load ends it from there. One writer per table is assumed.
+partitions it touches. Their new files are written once, beside the table, and then renamed
+into it, one partition after another. If this is interrupted, the next load ends it from there.
+Replaced partitions are set aside under ``replaced``, where nothing reads them; like older copies
+they are left to the owner. One writer per table is assumed.
 
 All paths go through Hadoop's ``FileSystem`` API, so the same code works on a
 local disk, HDFS or an object store shared by the cluster.
@@ -95,18 +96,38 @@ def replace_partitions(df: DataFrame, path: str) -> None:
     aside = f"{path}/next/{copy.rsplit('/', 1)[1]}-{uuid.uuid4().hex[:12]}"
     _write(df, aside, "errorifexists")
     _move(spark, aside, copy)
-    fs, jpath = _fs(spark, aside)
-    fs.delete(jpath, True)  # written above
+    remove_made(spark, aside)
+
+
+def remove_made(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller has written in this run."""
+    fs, jpath = _fs(spark, path)
+    fs.delete(jpath, True)
 
 
 def _move(spark: SparkSession, aside: str, copy: str) -> None:
-    _write(spark.read.parquet(aside), copy, "overwrite")
+    """Rename the partitions under ``aside`` into ``copy``; those already moved are gone there."""
+    table, name = aside.rsplit("/next/", 1)
+    for part in _folders(spark, aside):
+        if part.startswith(f"{PART}="):
+            if _exists(spark, f"{copy}/{part}"):
+                _rename(spark, f"{copy}/{part}", f"{table}/replaced/{name}-{uuid.uuid4().hex[:6]}")
+            _rename(spark, f"{aside}/{part}", copy)
     fs, done = _fs(spark, f"{aside}/{_DONE}")
     fs.create(done, True).close()
 
 
+def _rename(spark: SparkSession, source: str, folder: str) -> None:
+    """Put ``source`` into ``folder`` under its own name."""
+    fs, jpath = _fs(spark, source)
+    _, into = _fs(spark, folder)
+    fs.mkdirs(into)
+    if not fs.rename(jpath, _fs(spark, f"{folder}/{jpath.getName()}")[1]):
+        raise OSError(f"could not move {source} to {folder}")
+
+
 def finish_replacement(spark: SparkSession, path: str) -> None:
-    """End a replacement that was interrupted while Spark moved its partitions in."""
+    """End a replacement that was interrupted while its partitions were moved in."""
     copy = newest_copy(spark, path)
     for name in _folders(spark, f"{path}/next"):
         aside = f"{path}/next/{name}"
