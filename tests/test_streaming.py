@@ -226,3 +226,10 @@ def test_a_load_writes_its_rows_once_and_sets_replaced_months_aside(spark):
     aside = tables._folders(spark, f"{path}/replaced")
     kept = spark.read.parquet(f"{path}/replaced/{aside[0]}").inputFiles()
     assert {f.rsplit("/", 1)[1] for f in kept} == {f.rsplit("/", 1)[1] for f in before}
+
+
+def test_stored_tables_shorten_hexadecimal_text(spark):
+    path = Warehouse.fresh(spark, "test_codec").store.path("marts", "t")
+    tables.write_table(spark.range(3).select(F.sha2(F.col("id").cast("string"), 256)), path)
+    files = tables.read_table(spark, path).inputFiles()
+    assert files and all(f.endswith(".zstd.parquet") or f.endswith(".zst.parquet") for f in files)

@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 T = TypeVar("T")
 PART = "_part"
 _DONE = "_MOVED"
+CODEC = "zstd"  # surrogate keys and fingerprints are hexadecimal text, which Snappy can't shorten
 
 
 def _fs(spark: SparkSession, path: str):
@@ -82,10 +83,11 @@ def write_table(df: DataFrame, path: str) -> None:
 
 def _write(df: DataFrame, target: str, mode: str) -> None:
     if PART not in df.columns:
-        df.write.mode(mode).parquet(target)
+        df.write.mode(mode).option("compression", CODEC).parquet(target)
         return
     # Adaptive execution splits large partitions over tasks and joins small ones.
     (df.hint("rebalance", F.col(PART)).write.mode(mode).partitionBy(PART)
+     .option("compression", CODEC)
      .option("partitionOverwriteMode", "dynamic").parquet(target))
 
 
