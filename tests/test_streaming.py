@@ -214,6 +214,13 @@ def test_deltas_keep_rows_without_a_key_and_columns_they_lack(spark):
         ("", 0), ("", 2), ("", 3), ("a", 1)]
 
 
+def test_a_fact_stream_remembers_keys_in_the_fact_alone(spark):
+    wh = Warehouse.fresh(spark, "test_no_state")
+    folder = wh.store.path("landing", "raw_census")
+    _census(spark, [_row("C1"), _row("C1")]).write.parquet(folder)
+    assert stream_fact(wh, "fact_census", "raw_census", folder).count() == 1
+    assert not tables._exists(spark, wh.store.path("checkpoints", "fact_census") + "/state")
+
 
 
 def test_a_load_writes_its_rows_once_and_sets_replaced_months_aside(spark):

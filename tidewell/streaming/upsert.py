@@ -1,15 +1,15 @@
 """Keep a fact or a version history current from a stream of landed rows.
 
-Landing files are read with ``readStream`` in arrival order. For a fact, a
-streaming aggregation keeps, per key, the greatest version
-``(modified_date, _loaded_at, _row_hash)`` in Spark's state store, so a late,
-older version never replaces a newer one and exact repeats collapse; each
-micro-batch emits only the keys it changed. ``foreachBatch`` turns those rows
-into fact rows and merges them into the stored table by key.
+Landing files are read with ``readStream`` in arrival order. For a fact, each
+micro-batch is cut down to the greatest version of every key it holds, by
+``(modified_date, _loaded_at, _row_hash)``. ``foreachBatch`` turns those rows into
+fact rows and merges them into the stored table by key. The table stores the
+version of its rows, so a late, older version never replaces a newer one and exact
+repeats collapse. Nothing else is remembered of a key.
 
 A micro-batch rewrites only the partitions of the keys it changed. A batch that is replayed
-after a failure merges the same rows once more, which changes nothing, and the checkpoint
-(source offsets and state) makes a restart skip and repeat nothing.
+after a failure merges the same rows once more, which changes nothing, and the checkpoint of
+the source's offsets makes a restart skip and repeat nothing.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewell.operators.merge import upsert_table
+from tidewell.operators.versions import latest_per_key
 from tidewell.sources.tables import (PART, finish_replacement, read_table, replace_partitions,
                                      write_table)
 
@@ -52,17 +53,11 @@ def stream_fact_upsert(spark: SparkSession, source: str, schema: str, key: str,
     must keep ``key``. Returns the fact as stored after the last batch.
     """
     raw = read_landing(spark, source, schema, max_files_per_trigger)
-    columns = raw.columns
-    version = F.struct(*[F.col(c) for c in VERSION_FIELDS],
-                       F.struct(*[F.col(c) for c in columns]).alias("row"))
-    latest = (raw.groupBy(F.col(key).alias("_stream_key"))
-              .agg(F.max(version).alias("_latest"))
-              .select("_latest.row.*"))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        upsert_table(to_fact(batch), fact_path, key, version=VERSION_FIELDS)
+        upsert_table(to_fact(latest_per_key(batch, key)), fact_path, key, version=VERSION_FIELDS)
 
-    run_stream(latest.writeStream.outputMode("update").foreachBatch(upsert), checkpoint)
+    run_stream(raw.writeStream.foreachBatch(upsert), checkpoint)
     return read_table(spark, fact_path)
 
 
