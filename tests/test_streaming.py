@@ -8,6 +8,7 @@ from tidewell.operators.merge import incremental_load
 from tidewell.plans.warehouse import INTERMEDIATE, Warehouse
 from tidewell.sources import tables
 from tidewell.streaming import stream_fact, stream_patient_history
+from tidewell.streaming.visits import stream_overdue_visits
 from tidewell.sources.schemas import RAW_SCHEMAS, raw_columns
 
 T = dt.datetime
@@ -222,6 +223,29 @@ def test_a_fact_stream_remembers_keys_in_the_fact_alone(spark):
     assert not tables._exists(spark, wh.store.path("checkpoints", "fact_census") + "/state")
 
 
+def test_overdue_visits_follow_moves_and_restarts_without_a_state_per_visit(spark):
+    wh = Warehouse.fresh(spark, "test_overdue")
+    folder, cols = wh.store.path("landing", "raw_visits"), raw_columns("raw_visits")
+
+    def land(*rows):
+        full = [{"visit_status": " scheduled", "_row_hash": str(r), **r} for r in rows]
+        spark.createDataFrame([tuple(r.get(c) for c in cols) for r in full],
+                              RAW_SCHEMAS["raw_visits"]).coalesce(1).write.mode("append").parquet(folder)
+        out = stream_overdue_visits(wh, folder)
+        return sorted((r.visit_id, r.visit_date.day) for r in out.collect())
+
+    def visit(key, day, landed, **values):
+        return {"visit_id": key, "visit_date": dt.date(2024, 1, day), "modified_date": landed,
+                "_loaded_at": landed, **values}
+
+    first = [visit("A", 2, T(2024, 1, 1)), visit("B", 2, T(2024, 1, 1)), visit("C", 2, T(2024, 1, 1))]
+    assert land(*first) == []
+    done = visit("B", 2, T(2024, 1, 3), visit_status="COMPLETED")
+    assert land(done, visit("C", 5, T(2024, 1, 4))) == []
+    assert land(visit("D", 30, T(2024, 1, 9))) == [("A", 2)]
+    assert land(visit("A", 2, T(2024, 1, 12), visit_status="COMPLETED")) == [("A", 2), ("C", 5)]
+    assert not tables._exists(spark, wh.store.path("checkpoints", "overdue_visits") + "/state")
+
 
 def test_a_load_writes_its_rows_once_and_sets_replaced_months_aside(spark):
     path = Warehouse.fresh(spark, "test_renamed").store.path("marts", "t")

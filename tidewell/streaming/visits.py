@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
@@ -19,8 +19,8 @@ from tidewell.functions.text import clean_code
 from tidewell.operators.merge import upsert_table
 from tidewell.plans.warehouse import Warehouse
 from tidewell.sources.schemas import RAW_SCHEMAS
-from tidewell.sources.tables import read_table
-from tidewell.streaming.upsert import read_landing, run_stream
+from tidewell.sources.tables import read_table, remove_made
+from tidewell.streaming.upsert import VERSION_FIELDS, read_landing, run_stream
 
 # Records that share the newest landing time may still follow in the next batch.
 LANDING_MARGIN = "1 millisecond"
@@ -92,75 +92,63 @@ def stream_daily_visits(wh: Warehouse, source: str, delay_days: int = 7,
 
 # -- overdue visits ------------------------------------------------------------------
 
-def _watch_visit(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState,
-                 ) -> Iterator[pd.DataFrame]:
-    """Replay one visit's records by landing time, and look at it whenever a planned day is due.
+def _looked_at(rows: DataFrame, clock: Column) -> DataFrame:
+    """The records that were their visit's newest when they landed, once ``clock`` is reached.
 
-    The state holds the newest version, and the days that are not due yet.
+    ``overdue``: nothing newer landed before the planned day fell due. ``newest``: nothing newer
+    has landed at all. ``waiting``: the planned day is still to fall due.
     """
-    newest, waiting = (None, {})
-    if state.exists:
-        kept, days, dues = state.get
-        newest, waiting = (list(kept) if kept else None), dict(zip(days, dues))
-    alerts = []
-
-    def look(now: int) -> None:
-        for day, due in sorted(waiting.items()):
-            if due <= now:
-                del waiting[day]
-                if newest and newest[2] == str(day) and newest[3] == "y":
-                    alerts.append((key[0], day, *newest[4:]))
-
-    if state.hasTimedOut:
-        look(state.getCurrentWatermarkMs() + 1)
-    else:
-        rows = pd.concat(list(frames)).sort_values("landed_at", kind="stable")
-        for row in rows.itertuples(index=False):
-            look(row.landed_at // 1000)
-            version = (row.modified, row.landed_at)
-            if newest is None or version >= (int(newest[0]), int(newest[1])):
-                newest = [str(row.modified), str(row.landed_at), str(row.day),
-                          "y" if row.planned else "n", row.patient_id, row.staff_id, row.facility_id]
-            if row.due > row.landed_at // 1000:
-                waiting[row.day] = row.due
-    state.update((newest, list(waiting), list(waiting.values())))
-    if waiting:  # fires once a record has landed at that instant or later
-        state.setTimeoutTimestamp(max(min(waiting.values()) - 2, state.getCurrentWatermarkMs() + 1))
-    if alerts:
-        yield pd.DataFrame(alerts, columns=["visit_id", "day", "patient_id", "staff_id",
-                                            "facility_id"])
+    version = F.struct(*VERSION_FIELDS)  # NULL sorts lowest
+    landed = Window.partitionBy("visit_id").orderBy("_loaded_at", version)
+    before = F.max(version).over(landed.rowsBetween(Window.unboundedPreceding, -1))
+    newer = (rows.withColumn("_before", before)
+             .where(F.col("_before").isNull() | (version > F.col("_before"))).drop("_before")
+             .withColumn("_next", F.lead(F.struct("_loaded_at")).over(landed)))
+    is_due = F.col("waiting") & (F.col("due_at") <= clock)
+    return newer.select(
+        *[c for c in rows.columns if c != "waiting"],
+        (is_due & (F.col("_next").isNull() | (F.col("_next._loaded_at") >= F.col("due_at"))))
+        .alias("overdue"), F.col("_next").isNull().alias("newest"),
+        (F.col("waiting") & (F.col("due_at") > clock)).alias("waiting"), clock.alias("clock"))
 
 
 def stream_overdue_visits(wh: Warehouse, source: str, grace_days: int = 7,
                           max_files_per_trigger: int = 1) -> DataFrame:
     """One alert per visit and planned day that nobody reported on within ``grace_days``.
 
-    The state store keeps one version of every visit, as a later record may move it to
-    another day.
+    Between micro-batches one version of every visit is stored, as a later record may move it to
+    another day. Each micro-batch reads what the one before it stored, so a replayed one finds
+    the same alerts. Few, large micro-batches suit that.
     """
-    due_at = F.date_add("visit_date", grace_days)
-    rows = _with_clock(_landing(wh, source, max_files_per_trigger)).select(
-        "visit_id", "patient_id", "staff_id", "facility_id", "landed",
-        F.coalesce(F.unix_micros(F.col("modified_date").cast("timestamp")),
-                   F.lit(-(1 << 62))).alias("modified"),
-        F.unix_micros("landed").alias("landed_at"),
-        F.coalesce(F.unix_date("visit_date"), F.lit(-1_000_000)).alias("day"),
-        F.coalesce(_millis(due_at), F.lit(-(1 << 62))).alias("due"),
-        F.coalesce(clean_code("visit_status") == "SCHEDULED", F.lit(False)).alias("planned"))
-    alerts = rows.groupBy("visit_id").applyInPandasWithState(
-        _watch_visit, "visit_id string, day int, patient_id string, staff_id string, "
-        "facility_id string", "newest array<string>, days array<int>, dues array<long>", "append",
-        GroupStateTimeout.EventTimeTimeout)
-    path = wh.store.path("marts", "overdue_visits")
+    spark, path = wh.spark, wh.store.path("marts", "overdue_visits")
+    raw = _landing(wh, source, max_files_per_trigger)
+    due_at = F.date_add("visit_date", grace_days).cast("timestamp_ntz")
+    planned = clean_code("visit_status") == "SCHEDULED"
+    made: list[str] = []
+
+    def watched(batch_id: int) -> str:
+        return f"{wh.store.path('versions', 'watched_visits')}/batch={batch_id:09d}"
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        found = batch.select(
-            "visit_id", F.date_from_unix_date("day").alias("visit_date"),
-            F.date_add(F.date_from_unix_date("day"), grace_days).cast("timestamp_ntz").alias("due_at"),
-            "patient_id", "staff_id", "facility_id",
-            F.concat_ws(" ", "visit_id", "day").alias("alert_key"))
+        rows = batch.select(
+            "visit_id", "visit_date", due_at.alias("due_at"), "patient_id", "staff_id",
+            "facility_id", *VERSION_FIELDS,
+            F.coalesce(planned & (F.col("_loaded_at") < due_at), F.lit(False)).alias("waiting"))
+        times = batch.select(F.col("_loaded_at").alias("clock"))
+        if batch_id:
+            earlier = spark.read.parquet(watched(batch_id - 1))
+            times = times.unionByName(earlier.select("clock"))
+            rows = rows.unionByName(earlier.where("newest").select(*rows.columns))
+        clock = F.lit(times.agg(F.max("clock")).first()[0]).cast("timestamp_ntz")
+        _looked_at(rows, clock).where("newest or overdue").write.mode("overwrite").parquet(
+            watched(batch_id))
+        found = spark.read.parquet(watched(batch_id)).where("overdue").select(
+            "visit_id", "visit_date", "due_at", "patient_id", "staff_id", "facility_id",
+            F.concat_ws(" ", "visit_id", "visit_date").alias("alert_key"))
         upsert_table(found, path, "alert_key", "visit_date")
+        made.append(watched(batch_id))
+        if len(made) > 2:  # a replay needs the one before; older ones were written in this run
+            remove_made(spark, made.pop(0))
 
-    run_stream(alerts.writeStream.outputMode("append").foreachBatch(upsert),
-               wh.store.path("checkpoints", "overdue_visits"))
-    return read_table(wh.spark, path).drop("alert_key")
+    run_stream(raw.writeStream.foreachBatch(upsert), wh.store.path("checkpoints", "overdue_visits"))
+    return read_table(spark, path).drop("alert_key")
