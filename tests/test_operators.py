@@ -11,6 +11,7 @@ from tidewell.operators import (
     scd2_history,
     unpivot_metrics,
 )
+from tidewell.operators.quality import _short, key_check_counts
 from tidewell.sources.tables import TableStore, read_table
 
 T = dt.datetime
@@ -140,3 +141,12 @@ def test_unpivot_drops_nulls_and_upper_cases(spark):
     df = spark.createDataFrame([("b1", 1.0, None)], "id string, adc double, fte double")
     rows = unpivot_metrics(df, ["id"], ["adc", "fte"]).collect()
     assert [(r.metric_name, r.metric_value) for r in rows] == [("ADC", 1.0)]
+
+
+def test_long_values_are_counted_by_short_hashes(spark):
+    long = "k" * 64
+    rows = spark.createDataFrame([(long,), (long,), (long + "2",), ("a",), ("a",), (None,)], "k string")
+    checks = key_check_counts(rows, "m", not_null=["k"], unique=["k"])
+    assert {r.check_name: r.failures for r in checks.collect()} == {"not_null": 1, "unique": 2}
+    sizes = rows.select(F.max(F.octet_length(_short(F.col("k"))))).first()[0]
+    assert sizes == 16

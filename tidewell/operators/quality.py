@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewell.operators.reshape import group_count
@@ -37,23 +37,28 @@ def check_relationships(df: DataFrame, column: str, parent: DataFrame, field: st
               .join(right, F.col(column) == right["_parent_key"], "left_anti"))
 
 
+def _short(text: Column) -> Column:
+    """At most 16 bytes that stand for ``text``."""
+    return F.when(F.octet_length(text) > 16, F.unhex(F.md5(text))).otherwise(text.cast("binary"))
+
+
 def key_check_counts(df: DataFrame, model: str, not_null: Sequence[str] = (),
                      unique: Sequence[str] = ()) -> DataFrame:
     """Failure counts of not-null and unique rules on one table, zeros included.
 
     All rules of a table share one scan and one shuffle: every row emits one
     ``(column, value)`` pair per checked column and a grouped count with a
-    map-side partial step follows. Unique columns emit their value as text;
-    not-null-only columns emit just "set" or NULL, so they add at most two
-    groups each. A hot value is combined before the shuffle.
+    map-side partial step follows. Unique columns emit their value, those of more
+    than 16 bytes as a 128-bit hash; not-null-only columns emit just "set" or NULL, so they
+    add at most two groups each. A hot value is combined before the shuffle.
     """
     cols = list(dict.fromkeys([*unique, *not_null]))
     if not cols:
         return df.sparkSession.createDataFrame([], "model string, column_name string, "
                                                    "check_name string, failures bigint")
     pairs = [F.struct(F.lit(c).alias("column_name"),
-                      (F.col(c).cast("string") if c in unique
-                       else F.when(F.col(c).isNotNull(), F.lit(""))).alias("value"))
+                      (_short(F.col(c).cast("string")) if c in unique
+                       else F.when(F.col(c).isNotNull(), F.lit("").cast("binary"))).alias("value"))
              for c in cols]
     counts = group_count(df.select(F.inline(F.array(*pairs))), ["column_name", "value"], "n")
     of = F.col("column_name")
