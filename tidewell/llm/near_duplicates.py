@@ -36,7 +36,7 @@ from pyspark.sql import functions as F
 
 from tidewell.llm.components import components
 from tidewell.llm.kernels import chunks, lower_ascii, mix, rolling, shingles, span_hash, words
-from tidewell.llm.storage import shuffled, stored
+from tidewell.llm.storage import stored
 
 SIZE, PERCENT = 5, 80
 PIVOTS = 2
@@ -210,9 +210,9 @@ def similar_sets(docs: DataFrame, sets: DataFrame, size: int, percent: int) -> D
     # The node that agrees with most others is closest to the middle of its group.
     weight = stored(shared.groupBy("node").agg(F.sum("n").alias("weight")), "weights")
     nodes = weight.select("node")
-    one_each = sets.join(nodes, "node", "left_semi").groupBy("node").agg(
-        F.min("doc_id").alias("doc_id"))
-    texts = stored(docs.select("doc_id", "text").join(shuffled(one_each), "doc_id").select("node", "text"),
+    one_each = stored(sets.join(nodes, "node", "left_semi").groupBy("node").agg(
+        F.min("doc_id").alias("doc_id")), "candidates")  # stored, so Spark knows if it is small
+    texts = stored(docs.select("doc_id", "text").join(one_each, "doc_id").select("node", "text"),
                    "candidate-texts")
 
     sketches = stored(sets.join(nodes, "node", "left_semi").dropDuplicates(["node"]).select(
@@ -279,6 +279,9 @@ def near_duplicate_groups(docs: DataFrame, size: int = SIZE, percent: int = PERC
 
 def keep_one_each(docs: DataFrame, size: int = SIZE, percent: int = PERCENT) -> DataFrame:
     """The document with the smallest ``doc_id`` of every group, with its columns as they are."""
-    kept = (near_duplicate_groups(docs, size, percent).where("doc_id = component_id")
-            .select("doc_id"))
-    return docs.join(shuffled(kept), "doc_id", "left_semi").select(*docs.columns)
+    verdicts = near_duplicate_groups(docs, size, percent).groupBy("doc_id").agg(
+        F.max(F.col("doc_id") == F.col("component_id")).alias("kept"))
+    # Mostly few documents leave. Looking those up spares moving the texts of all others.
+    dropped = stored(verdicts.where("not kept").select("doc_id"), "near-duplicates")
+    return (docs.where(F.col("doc_id").isNotNull()).join(dropped, "doc_id", "left_anti")
+            .select(*docs.columns))
