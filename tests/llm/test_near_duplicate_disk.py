@@ -21,3 +21,19 @@ def test_documents_that_stay_are_not_shuffled(spark):
     assert sorted(r.doc_id for r in kept.collect()) == list(range(20))
     plan = kept._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_only_texts_of_chosen_documents_reach_the_join(spark):
+    rows = [(i, f"text {i}") for i in range(200)] + [(None, "no id")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    chosen = spark.createDataFrame([(7, 70), (150, -1)], "doc_id long, node long")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        texts = near_duplicates.texts_of(docs, chosen)
+        assert sorted(map(tuple, texts.collect())) == [(-1, "text 150"), (70, "text 7")]
+        plan = texts._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    final = plan.split("Initial Plan")[0]
+    assert final.index("SortMergeJoin") < final.index("Exchange") < final.index("MapInArrow")

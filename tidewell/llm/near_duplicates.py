@@ -36,7 +36,7 @@ from pyspark.sql import functions as F
 
 from tidewell.llm.components import components
 from tidewell.llm.kernels import chunks, lower_ascii, mix, rolling, shingles, span_hash, words
-from tidewell.llm.storage import stored
+from tidewell.llm.storage import may_hold, membership_filter, stored
 
 SIZE, PERCENT = 5, 80
 PIVOTS = 2
@@ -162,6 +162,26 @@ def _block_keys(docs: DataFrame, size: int, percent: int) -> DataFrame:
     return docs.select("text").mapInArrow(sketch, "block long, node long")
 
 
+def texts_of(docs: DataFrame, chosen: DataFrame) -> DataFrame:
+    """``node`` and ``text`` of the ``chosen`` documents, a table of ``doc_id`` and ``node``.
+
+    A filter of fixed size drops most other documents where they are read, so that their texts
+    are not shuffled for the join.
+    """
+    hashed = F.xxhash64("doc_id").alias("hash")
+    bitmap = docs.sparkSession.sparkContext.broadcast(
+        membership_filter(chosen.select(hashed), "hash"))
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            hashes = np.asarray(batch.column("hash")).view(np.uint64)
+            yield batch.select(["doc_id", "text"]).filter(pa.array(may_hold(bitmap.value, hashes)))
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    likely = docs.select("doc_id", "text", hashed).mapInArrow(pick, f"doc_id {kind}, text string")
+    return likely.join(chosen, "doc_id").select("node", "text")
+
+
 def verified(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs (``a``, ``b``) whose sets are similar enough, compared on whole texts."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -212,8 +232,7 @@ def similar_sets(docs: DataFrame, sets: DataFrame, size: int, percent: int) -> D
     nodes = weight.select("node")
     one_each = stored(sets.join(nodes, "node", "left_semi").groupBy("node").agg(
         F.min("doc_id").alias("doc_id")), "candidates")  # stored, so Spark knows if it is small
-    texts = stored(docs.select("doc_id", "text").join(one_each, "doc_id").select("node", "text"),
-                   "candidate-texts")
+    texts = stored(texts_of(docs, one_each), "candidate-texts")
 
     sketches = stored(sets.join(nodes, "node", "left_semi").dropDuplicates(["node"]).select(
         "node", F.struct("n_shingles", *SKETCH).alias("sketch")), "sketches")
