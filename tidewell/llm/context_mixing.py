@@ -1,21 +1,22 @@
 """Bit predictions of several hashed contexts, mixed by weights that are learned online.
 
-A reader turns a column into steps of (values, slots, spots): bits to predict,
-the slot of each context in its table, and where in its code a bit stands. Each
+A reader turns a column into stretches, and these into steps of (values, slots, spots):
+bits to predict, the slot of each context in its table, and where in its code a bit
+stands (one number if it is the same for all). Small steps stay in the processor's cache. Each
 context remembers how often a 0 and a 1 followed it and states log odds. The
 mixer adds the log odds up, with a row of weights that a gate picks by the spot
 and by how well the two longest contexts are known. A table of observed outcomes
 then refines the result.
 
-Every partition learns in one pass: it predicts a step from what it has seen so
-far, corrects the weights by the error, then counts the step's bits. Counts of all
+Every partition learns in one pass: it predicts a step from the stretches seen so
+far and corrects the weights by the error. A stretch's bits are counted at its end. Counts of all
 partitions are added up, and weights are averaged by use. The tables have a
 fixed size, whatever the size of the input.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -31,9 +32,8 @@ BLOCK = 1 << 12       # slots that are added up together
 SCALE = 300           # packed log odds: steps per unit
 _U = np.uint64
 _TABLES = (np.arange(CONTEXTS) << SLOT_BITS)[:, None]
-_LOGS = np.log(np.arange(1 << 16) + 0.1).astype(np.float32)
 
-Step = tuple[np.ndarray, np.ndarray, np.ndarray]
+Step = tuple[np.ndarray, np.ndarray, np.ndarray | int]
 
 
 @dataclass(frozen=True)
@@ -45,8 +45,12 @@ class BitModel:
 
 def slots_of(contexts: np.ndarray, node: np.ndarray) -> np.ndarray:
     """Where each context keeps its counts for a node, the bits of a code read so far."""
-    return ((contexts ^ (node * _U(0x9E3779B97F4A7C15))) * _U(0xD6E8FEB86659FD93)
-            >> _U(64 - SLOT_BITS)).astype(np.int64) + _TABLES
+    slots = contexts ^ (node * _U(0x9E3779B97F4A7C15))
+    slots *= _U(0xD6E8FEB86659FD93)
+    slots >>= _U(64 - SLOT_BITS)
+    slots = slots.view(np.int64)
+    slots += _TABLES
+    return slots
 
 
 def _knowledge(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
@@ -55,7 +59,7 @@ def _knowledge(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
     return (seen > 0).astype(np.int16) + (seen > 3)
 
 
-def _gates(spots: np.ndarray, known: np.ndarray) -> np.ndarray:
+def _gates(spots: np.ndarray | int, known: np.ndarray) -> np.ndarray:
     return spots * 9 + (known[-1] * 3 + known[-2])
 
 
@@ -74,36 +78,59 @@ def _steps(mixed: np.ndarray) -> np.ndarray:
 def log_chances(model: BitModel, step: Step) -> np.ndarray:
     """Natural logarithm of the probability that the model gave each bit."""
     values, slots, spots = step
-    packed = model.table[slots]
+    packed = np.take(model.table, slots)
     gate = _gates(spots, packed[-2:] & 3)
     mixed = _mix((packed >> 2).astype(np.float32), model.weights, gate) / SCALE
-    refined = model.refined[gate, _steps(mixed)]
+    refined = np.take(model.refined, gate * STEPS + _steps(mixed))
     return np.log((_squash(np.where(values, mixed, -mixed))
                    + np.where(values, refined, 1 - refined)) / 2)
 
 
-def _learn(steps: Iterator[Step]) -> Iterator[pa.RecordBatch]:
+def _by_gate(spots: np.ndarray | int, gate: np.ndarray, inputs: np.ndarray, error: np.ndarray,
+             doubt: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sums over the bits of each gate: error times input, and doubt times squared input."""
+    slopes, bends = np.zeros((2, CONTEXTS, GATES))
+    steep = inputs * error
+    inputs = inputs * inputs
+    inputs *= doubt
+    if isinstance(spots, int):  # nine gates: a matrix product adds up faster
+        own = slice(spots * 9, spots * 9 + 9)
+        is_in = (gate == np.arange(own.start, own.stop)[:, None]).astype(np.float32)
+        slopes[:, own], bends[:, own] = steep @ is_in.T, inputs @ is_in.T
+        return slopes, bends
+    for i in range(CONTEXTS):
+        slopes[i] = np.bincount(gate, steep[i], minlength=GATES)
+        bends[i] = np.bincount(gate, inputs[i], minlength=GATES)
+    return slopes, bends
+
+
+def _learn(stretches: Iterator[Iterable[Step]]) -> Iterator[pa.RecordBatch]:
     pairs = np.zeros(CONTEXTS << SLOT_BITS, dtype=np.uint64)  # a slot's two counts side by side
     counts = pairs.view(np.uint32)
     weights = np.full((CONTEXTS, GATES), 1.4 / CONTEXTS, dtype=np.float32)
     met, outcomes = np.zeros(GATES), np.zeros(GATES * STEPS * 2)
-    for values, slots, spots in steps:
-        seen = pairs[slots].view(np.uint32)
-        zeros, ones = seen[:, ::2], seen[:, 1::2]
-        gate = _gates(spots, _knowledge(zeros[-2:], ones[-2:]))
-        logs = _LOGS[np.minimum(seen, 65535)]
-        inputs = logs[:, 1::2] - logs[:, ::2]
-        mixed = _mix(inputs, weights, gate)
-        chance = _squash(mixed)
-        error, doubt = values.astype(np.float32) - chance, chance * (1 - chance)
-        for own, x in zip(weights, inputs):
-            slope = np.bincount(gate, error * x, minlength=GATES)
-            own += RATE * slope / (np.bincount(gate, doubt * x * x, minlength=GATES) + 20)
-        np.clip(weights, -1, 3, out=weights)
-        met += np.bincount(gate, minlength=GATES)
-        outcomes += np.bincount((gate * STEPS + _steps(mixed)) * 2 + values,
-                                minlength=len(outcomes))
-        np.add.at(counts, (slots * 2 + values).ravel(), np.uint32(1))
+    for steps in stretches:
+        cells = []
+        for values, slots, spots in steps:
+            seen = np.take(pairs, slots).view(np.uint32)
+            gate = _gates(spots, _knowledge(seen[-2:, ::2], seen[-2:, 1::2]))
+            often = np.minimum(seen, 65535).astype(np.float32)
+            often += np.float32(0.1)
+            inputs = np.log(often[:, 1::2] / often[:, ::2])
+            mixed = _mix(inputs, weights, gate)
+            chance = _squash(mixed)
+            error, doubt = values.astype(np.float32) - chance, chance * (1 - chance)
+            slopes, bends = _by_gate(spots, gate, inputs, error, doubt)
+            weights += RATE * slopes / (bends + 20)
+            np.clip(weights, -1, 3, out=weights)
+            met += np.bincount(gate, minlength=GATES)
+            outcomes += np.bincount((gate * STEPS + _steps(mixed)) * 2 + values,
+                                    minlength=len(outcomes))
+            slots *= 2
+            slots += values
+            cells.append(slots.ravel())
+        for cell in cells:
+            np.add.at(counts, cell, np.uint32(1))
     learned = np.concatenate([(weights * met).ravel(), met, outcomes])
     blocks = counts.reshape(-1, BLOCK * 2)
     used = np.flatnonzero(blocks.any(axis=1))
@@ -134,7 +161,7 @@ def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                           pa.array([cells.tobytes()])], names=["block", "cells"])
 
 
-def fit(rows: DataFrame, read: Callable[[pa.RecordBatch], Iterator[Step]]) -> BitModel:
+def fit(rows: DataFrame, read: Callable[[pa.RecordBatch], Iterator[Iterable[Step]]]) -> BitModel:
     """Learn from all rows. Without any, every bit is as likely as not."""
     kind = "block long, cells binary"
     sums = (rows.mapInArrow(lambda batches: _learn(s for b in batches for s in read(b)), kind)

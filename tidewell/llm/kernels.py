@@ -111,6 +111,14 @@ def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return starts, ends, np.searchsorted(starts, offsets)
 
 
+def spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """The spans [start, end) as strings."""
+    offsets = np.concatenate([[0], np.cumsum(ends - starts)])
+    at = np.repeat(starts - offsets[:-1], ends - starts) + np.arange(offsets[-1])
+    return pa.StringArray.from_buffers(len(starts), pa.py_buffer(offsets.astype(np.int32)),
+                                       pa.py_buffer(data[at]))
+
+
 def shingles(hashes: np.ndarray, first: np.ndarray, size: int,
              ) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all runs of ``size`` words per document, with each document's first run.

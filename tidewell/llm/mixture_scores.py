@@ -34,13 +34,12 @@ from pyspark.sql import functions as F
 
 from tidewell.llm import context_mixing
 from tidewell.llm.context_mixing import BitModel, slots_of
-from tidewell.llm.kernels import chunks, lower_ascii, mix, rolling, span_hash, words
+from tidewell.llm.kernels import chunks, lower_ascii, mix, rolling, span_hash, spans, words
 from tidewell.llm.storage import stored
 
 FREQUENT = 1 << 20
 SMOOTHING = 0.1
 END = "\n"            # cannot be part of a word
-MEMORY = 2_000_000    # distinct words that a task counts before it passes them on
 STRETCH = 20_000     # tokens that are predicted at once
 _U = np.uint64
 _END_HASH = int(span_hash(rolling(np.array([10], np.uint8)), np.array([0]), np.array([1]))[0])
@@ -129,8 +128,8 @@ def read_texts(book: Codebook, column: pa.Array) -> Iterator[tuple]:
 
 
 def _code_bits(book: Codebook, token: np.ndarray, size: np.ndarray, place: np.ndarray,
-               ) -> Iterator[tuple[np.ndarray, context_mixing.Step]]:
-    """For each stretch of tokens: every bit's token, then the bits."""
+               ) -> Iterator[tuple[np.ndarray, Iterator[context_mixing.Step]]]:
+    """For each stretch its tokens, those with the longest codes last, and the steps."""
     last, second = np.roll(token, 1), np.roll(token, 2)
     opening = np.cumsum(size) - size
     last[opening] = second[opening] = _U(_END_HASH)  # nothing is known from the text before
@@ -140,18 +139,21 @@ def _code_bits(book: Codebook, token: np.ndarray, size: np.ndarray, place: np.nd
     own = place >= 0
     own[own] = book.lengths[place[own]] > 0
     length[own], code[own] = book.lengths[place[own]], book.codes[place[own]]
-    code |= np.int64(1) << length
+    code |= np.int64(1) << length  # sorts by length
     for start in range(0, len(token), STRETCH):
-        part = slice(start, start + STRETCH)
-        n = length[part]
-        owner = np.repeat(np.arange(len(n)), n)
-        read = np.arange(len(owner)) - (np.cumsum(n) - n)[owner]
-        left = n[owner] - read
-        whole = code[part][owner]
-        slots = slots_of(np.take(contexts[:, part], owner, axis=1),
-                         (whole >> left).astype(np.uint64))
-        yield owner + start, (whole >> (left - 1) & 1, slots,
-                              np.minimum(read, context_mixing.SPOTS - 1))
+        order = np.argsort(code[start:start + STRETCH]) + start
+        yield order, _stretch_bits(code[order], length[order], np.take(contexts, order, axis=1))
+
+
+def _stretch_bits(code: np.ndarray, length: np.ndarray, contexts: np.ndarray,
+                  ) -> Iterator[context_mixing.Step]:
+    """The first bit of all tokens, then the second of those that have one, and so on."""
+    for read in range(length[-1]):
+        first = np.searchsorted(length, read, side="right")
+        left = length[first:] - read
+        known = code[first:] >> (left - 1)
+        yield (known & 1, slots_of(contexts[:, first:], (known >> 1).view(np.uint64)),
+               min(read, context_mixing.SPOTS - 1))
 
 
 def _is_trained(doc_id: Column, folds: int, held_out: int) -> Column:
@@ -160,17 +162,7 @@ def _is_trained(doc_id: Column, folds: int, held_out: int) -> Column:
 
 def vocabulary(texts: DataFrame) -> DataFrame:
     """Every distinct token of ``text``: ``token``, ``word``, how often in all and if ``trained``."""
-    def flush(seen: dict) -> pa.RecordBatch:
-        hashes = np.fromiter(seen, np.uint64, len(seen))
-        rows = list(seen.values())
-        return pa.RecordBatch.from_arrays(
-            [pa.array(hashes.view(np.int64)), pa.array([r[0] for r in rows], pa.string()),
-             pa.array([r[1] for r in rows], pa.int64()),
-             pa.array([r[2] for r in rows], pa.int64())],
-            names=["token", "word", "n_all", "n_trained"])
-
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: dict[int, list] = {}
         for batch in batches:
             trained = np.asarray(batch.column("trained").to_pylist(), dtype=bool)
             for top, bottom, data, offsets in chunks(batch.column("text")):
@@ -181,23 +173,12 @@ def vocabulary(texts: DataFrame) -> DataFrame:
                 tokens, one, which, n = np.unique(hashes, return_index=True, return_inverse=True,
                                                   return_counts=True)
                 learned = np.bincount(which, used, minlength=len(tokens)).astype(np.int64)
-                raw = low.tobytes()
-                for token, s, e, a, t in zip(tokens.tolist(), starts[one].tolist(),
-                                             ends[one].tolist(), n.tolist(), learned.tolist()):
-                    row = seen.get(token)
-                    if row is None:
-                        seen[token] = [raw[s:e].decode("utf-8", "replace"), a, t]
-                    else:
-                        row[1] += a
-                        row[2] += t
-                row = seen.setdefault(_END_HASH, [END, 0, 0])
-                row[1] += bottom - top
-                row[2] += int(trained[top:bottom].sum())
-                if len(seen) > MEMORY:
-                    yield flush(seen)
-                    seen = {}
-        if seen:
-            yield flush(seen)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.append(tokens, _U(_END_HASH)).view(np.int64)),
+                     spans(low, np.append(starts[one], 0), np.append(ends[one], 0)),
+                     pa.array(np.append(n, bottom - top)),
+                     pa.array(np.append(learned, trained[top:bottom].sum()))],
+                    names=["token", "word", "n_all", "n_trained"])
 
     return (texts.mapInArrow(count, "token long, word string, n_all long, n_trained long")
             .groupBy("token", "word").agg(F.sum("n_all").alias("n_all"),
@@ -224,7 +205,7 @@ def score_texts(docs: DataFrame, folds: int = 10, held_out: int = 0) -> DataFram
     novel = min(max(once, 1) / max(others + 2 * twice, 1), 0.99)  # Good-Turing share of new words
     letters = spark.sparkContext.broadcast(context_mixing.fit(
         types.where((F.col("n_trained") > 0) & (F.col("word") != END)).select("word"),
-        lambda batch: (step for *_, steps in spell(batch.column("word"), 40_000)
+        lambda batch: ([step] for *_, steps in spell(batch.column("word"), 40_000)
                        for step in steps)))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -254,18 +235,22 @@ def score_texts(docs: DataFrame, folds: int = 10, held_out: int = 0) -> DataFram
         np.asarray(table.column("count")), others))
     model = spark.sparkContext.broadcast(context_mixing.fit(
         docs.where(trained).select("text"),
-        lambda batch: (step for *_, steps in read_texts(book.value, batch.column("text"))
-                       for _, step in steps)))
+        lambda batch: (steps for *_, stretches in read_texts(book.value, batch.column("text"))
+                       for _, steps in stretches)))
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         values = np.vstack([book.value.values, np.zeros((1, 3))])  # place -1: joined later
         for batch in batches:
-            for top, size, token, doc, place, steps in read_texts(book.value,
-                                                                  batch.column("text")):
+            for top, size, token, doc, place, stretches in read_texts(book.value,
+                                                                      batch.column("text")):
                 sums = [np.bincount(doc, values[place, i], minlength=len(size)) for i in range(3)]
-                for owner, step in steps:
-                    sums[2] += np.bincount(doc[owner], context_mixing.log_chances(
-                        model.value, step), minlength=len(size)) / np.log(10)
+                chances = np.zeros(len(token))
+                for order, steps in stretches:
+                    total = np.zeros(len(order))
+                    for step in steps:
+                        total[-len(step[0]):] += context_mixing.log_chances(model.value, step)
+                    chances[order] = total
+                sums[2] += np.bincount(doc, chances, minlength=len(size)) / np.log(10)
                 rare = np.flatnonzero(place < 0)
                 # A text's own row gets a key that no token has, so that it meets nothing.
                 own = mix(np.arange(len(size), dtype=np.uint64) + _U(top)).view(np.int64)
