@@ -4,6 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from tidewell.operators import merge
 from tidewell.operators.merge import incremental_load
 from tidewell.plans.warehouse import INTERMEDIATE, Warehouse
 from tidewell.sources import tables
@@ -264,3 +265,32 @@ def test_stored_tables_shorten_hexadecimal_text(spark):
     tables.write_table(spark.range(3).select(F.sha2(F.col("id").cast("string"), 256)), path)
     files = tables.read_table(spark, path).inputFiles()
     assert files and all(f.endswith(".zstd.parquet") or f.endswith(".zst.parquet") for f in files)
+
+
+def test_a_merge_of_few_keys_does_not_shuffle_the_stored_table(spark, monkeypatch):
+    schema, plans = "k string, _loaded_at timestamp_ntz, x int", []
+    stored = [("a", T(2024, 1, 1), 1), ("b", T(2024, 1, 2), 2), (None, T(2024, 1, 3), 3)]
+    delta = [("a", T(2024, 2, 1), 4), ("c", T(2024, 2, 2), 5), (None, T(2024, 2, 3), 6)]
+
+    def keep_plan(df, path):
+        plans.append(df._jdf.queryExecution().toString())
+        tables.replace_partitions(df, path)
+
+    def merged(label, few):
+        monkeypatch.setattr(merge, "FEW_KEYS", few)
+        path = Warehouse.fresh(spark, label).store.path("marts", "t")
+        merge.upsert_table(spark.createDataFrame(stored, schema), path, "k")
+        merge.upsert_table(spark.createDataFrame(delta, schema), path, "k")
+        return sorted((r.k or "", r.x) for r in tables.read_table(spark, path).collect())
+
+    monkeypatch.setattr(merge, "replace_partitions", keep_plan)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        expected = [("", 3), ("", 6), ("a", 4), ("b", 2), ("c", 5)]
+        assert merged("test_few_keys", 3) == merged("test_many_keys", 2) == expected
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    few, many = plans
+    assert "LeftSemi, BuildRight" in few and "LeftAnti, BuildRight" in few
+    assert "SortMergeJoin" in many and "BuildRight" not in many

@@ -16,8 +16,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DatetimeType
 
-from tidewell.sources.tables import (PART, finish_replacement, read_table, replace_partitions,
-                                     write_table)
+from tidewell.sources.tables import (PART, finish_replacement, newest_copy, read_table,
+                                     replace_partitions, write_table)
+
+# Keys of a load up to this number go to every task, so the stored table is not shuffled.
+FEW_KEYS = 500_000
 
 
 def high_watermark_filter(df: DataFrame, target: DataFrame | None,
@@ -76,13 +79,18 @@ def merge_into(delta: DataFrame, target_path: str, key: str, ts: str = "_loaded_
     table lacks is added to all of it, which writes the table anew.
     """
     target = read_table(delta.sparkSession, target_path, with_part=True)
-    if version and set(version) <= set(target.columns):
-        # One look at the stored keys finds both their versions and what to carry over.
-        stored = target.withColumn("_stored", F.struct(*version))
-        rows = carry_columns(stored, delta, key).where(
-            F.col("_stored").isNull() | (F.struct(*version) >= F.col("_stored"))).drop("_stored")
-    else:
-        rows = carry_columns(target, delta, key)
+    delta = delta.persist()
+    few = delta.count() <= FEW_KEYS
+    # One look at the stored keys finds their partitions, their versions and what to carry over.
+    versioned = bool(version) and set(version) <= set(target.columns)
+    stored = target.withColumn("_stored", F.struct(*version)) if versioned else target
+    if few:
+        asked = F.broadcast(delta.select(F.col(key).alias("_asked")))
+        stored = stored.join(asked, stored[key] == asked["_asked"], "left_semi")
+    rows = carry_columns(stored, delta, key)
+    if versioned:
+        rows = rows.where(F.col("_stored").isNull()
+                          | (F.struct(*version) >= F.col("_stored"))).drop("_stored")
     # Only a stored key has a partition, and only such keys replace a row.
     rows = (rows.withColumn("_known", F.col(PART).isNotNull())
             .withColumn(PART, F.coalesce(PART, landing_month(rows, ts))).persist())
@@ -95,10 +103,12 @@ def merge_into(delta: DataFrame, target_path: str, key: str, ts: str = "_loaded_
         if parts:
             touched = target.where(F.col(PART).isin(parts))
             replaced = known.withColumnRenamed(key, "_merge_key")
+            replaced = F.broadcast(replaced) if few else replaced
             kept = touched.join(replaced, touched[key] == replaced["_merge_key"], "left_anti")
             replace_partitions(kept.unionByName(new), target_path)
     finally:
         rows.unpersist()
+        delta.unpersist()
 
 
 def upsert_table(rows: DataFrame, target_path: str, key: str, ts: str = "_loaded_at",
@@ -108,7 +118,7 @@ def upsert_table(rows: DataFrame, target_path: str, key: str, ts: str = "_loaded
     With ``version``, the columns that order a key's versions, stored newer rows stay.
     """
     finish_replacement(rows.sparkSession, target_path)
-    if read_table(rows.sparkSession, target_path) is None:
+    if newest_copy(rows.sparkSession, target_path) is None:
         write_table(rows.withColumn(PART, landing_month(rows, ts)), target_path)
         return
     merge_into(rows, target_path, key, ts, version)
